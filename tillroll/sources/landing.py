@@ -232,16 +232,32 @@ def _source_file(path: Column) -> Column:
     return base_name(path)
 
 
+def _partition_values(run_ts: datetime, batch_id: int | None) -> dict[str, Column]:
+    values = run_partition_values(run_ts)
+    if batch_id is not None:
+        values["batch_id"] = F.lit(int(batch_id))
+    return values
+
+
+def _write_partitioned(df: DataFrame, batch_id: int | None):
+    """Append a landing, or replace exactly one batch's partitions."""
+    cols = ["year", "month", "day"] + (["batch_id"] if batch_id is not None else [])
+    if batch_id is None:
+        return df.write.mode("append").partitionBy(*cols)
+    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    return df.write.mode("overwrite").partitionBy(*cols)
+
+
 def land_csv(groups: dict[tuple, DataFrame], lake_root: str, run_ts: datetime,
-             add_metadata: bool = True) -> None:
-    """Append each column set's records under ``csv/<dataset>/year=/month=/day=``."""
+             add_metadata: bool = True, batch_id: int | None = None) -> None:
+    """Write each column set's records under ``csv/<dataset>/year=/month=/day=``."""
     for cols, df in groups.items():
         out = df.select(*cols, *([F.lit(iso_text(run_ts)).alias("_ingested_at"),
                                   _source_file(F.col("__path")).alias("_source_file")]
                                  if add_metadata else []))
-        out = out.withColumns(run_partition_values(run_ts))
-        (out.write.mode("append").partitionBy("year", "month", "day")
-            .options(**CSV_WRITE_OPTIONS).csv(f"{lake_root}/csv/{dataset_name(cols)}"))
+        out = out.withColumns(_partition_values(run_ts, batch_id))
+        (_write_partitioned(out, batch_id).options(**CSV_WRITE_OPTIONS)
+            .csv(f"{lake_root}/csv/{dataset_name(cols)}"))
 
 
 def json_envelopes(spark: SparkSession, files: list[Inspected], run_ts: datetime) -> DataFrame | None:
@@ -264,22 +280,19 @@ def json_envelopes(spark: SparkSession, files: list[Inspected], run_ts: datetime
     return docs.select(line.alias("value"))
 
 
-def land_json(envelopes: DataFrame, lake_root: str, run_ts: datetime) -> None:
-    """Append envelopes as JSON Lines under ``json/year=/month=/day=``."""
-    (envelopes.withColumns(run_partition_values(run_ts))
-              .write.mode("append").partitionBy("year", "month", "day")
-              .text(f"{lake_root}/json"))
-
+def land_json(envelopes: DataFrame, lake_root: str, run_ts: datetime,
+              batch_id: int | None = None) -> None:
+    """Write envelopes as JSON Lines under ``json/year=/month=/day=``."""
+    out = envelopes.withColumns(_partition_values(run_ts, batch_id))
+    _write_partitioned(out, batch_id).text(f"{lake_root}/json")
 
-def land_drop(spark: SparkSession, drop_root: str, lake_root: str, run_ts: datetime,
-              prefix: str = "raw/", folder_pattern: str = DATE_FOLDER_PATTERN,
-              add_metadata: bool = True) -> DataFrame:
-    """Land every CSV and JSON file directly inside folders matching
-    ``folder_pattern`` (relative to ``drop_root``) and return the manifest.
 
-    The manifest is also written to ``{lake_root}/manifest``.
-    """
-    listing = drop_listing(spark, drop_root).where(F.col("folder").rlike(folder_pattern))
+def land_listing(spark: SparkSession, listing: DataFrame, lake_root: str, run_ts: datetime,
+                 prefix: str = "raw/", add_metadata: bool = True,
+                 batch_id: int | None = None) -> DataFrame:
+    """Land the CSV and JSON files of ``listing`` (see :func:`drop_listing`)
+    and return their manifest.  With ``batch_id`` the output goes to that
+    batch's own partitions, replacing them, so a replayed batch lands once."""
     files = inspect_files(spark, listing)
     groups = parse_csv_files(spark, files)
     lake = lake_root.rstrip("/") + "/" + prefix.strip("/")
@@ -290,11 +303,23 @@ def land_drop(spark: SparkSession, drop_root: str, lake_root: str, run_ts: datet
         staged = {cols: cut_lineage(df, "csv-parse") for cols, df in groups.items()}
         counted = csv_row_counts(staged)
         counts = {r["__path"]: r["__rows"] for r in counted.collect()}
-        land_csv(staged, lake, run_ts, add_metadata)
+        land_csv(staged, lake, run_ts, add_metadata, batch_id)
     envelopes = json_envelopes(spark, files, run_ts)
     if envelopes is not None:
-        land_json(envelopes, lake, run_ts)
-    manifest = _manifest_rows(spark, files, counts, prefix, run_ts, add_metadata)
+        land_json(envelopes, lake, run_ts, batch_id)
+    return _manifest_rows(spark, files, counts, prefix, run_ts, add_metadata)
+
+
+def land_drop(spark: SparkSession, drop_root: str, lake_root: str, run_ts: datetime,
+              prefix: str = "raw/", folder_pattern: str = DATE_FOLDER_PATTERN,
+              add_metadata: bool = True) -> DataFrame:
+    """Land every CSV and JSON file directly inside folders matching
+    ``folder_pattern`` (relative to ``drop_root``) and return the manifest.
+
+    The manifest is also written to ``{lake_root}/manifest``.
+    """
+    listing = drop_listing(spark, drop_root).where(F.col("folder").rlike(folder_pattern))
+    manifest = land_listing(spark, listing, lake_root, run_ts, prefix, add_metadata)
     path = f"{lake_root.rstrip('/')}/manifest/run={run_ts:%Y%m%dT%H%M%S}"
     manifest.write.mode("overwrite").parquet(path)
     return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
