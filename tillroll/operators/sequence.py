@@ -51,15 +51,16 @@ def with_row_number(df: DataFrame, order_by, name: str = "row_number",
     part = F.shiftright("__pos", _LOCAL_BITS)
     counts = dict(ranged.groupBy(part.alias("p")).count().collect())
     offsets, total = [], 0
-    for p in range(max(counts, default=-1) + 1):
-        offsets.append(total)
-        total += counts.get(p, 0)
-    if not offsets:
-        return ranged.select(*df.columns, F.lit(None).cast("bigint").alias(name))
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]).cast("array<bigint>"),
-                          (part + 1).cast("int"))
+    for p in sorted(counts):
+        offsets.append((p, total))
+        total += counts[p]
+    spark = df.sparkSession
+    # At most one row per range partition: a proven bound for the broadcast.
+    table = spark.createDataFrame(offsets, "__part bigint, __offset bigint")
     local = F.col("__pos").bitwiseAND((1 << _LOCAL_BITS) - 1)
-    return ranged.select(*df.columns, (offset + local + 1).cast("bigint").alias(name))
+    numbered = ranged.withColumn("__part", part).join(F.broadcast(table), "__part")
+    return numbered.select(*df.columns,
+                           (F.col("__offset") + local + 1).cast("bigint").alias(name))
 
 
 def with_group_row_number(df: DataFrame, group_by, order_by, name: str = "row_number",

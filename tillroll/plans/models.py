@@ -27,9 +27,20 @@ def customer_order_history(customers: DataFrame, orders: DataFrame,
                       "product_id")
     p = products.select("product_id", "category", "price", "gross_margin")
     c = customers.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
-    joined = (c.join(o, "customer_id", "left")
-               .join(p, "product_id", "left")
-               .select(*HISTORY_COLUMNS))
+    # customers LEFT JOIN orders, written as an inner join plus the customers
+    # without orders: AQE can split a hot customer's orders across tasks in an
+    # inner join, but never the right side of a left outer join.
+    with_orders = (o.join(c, "customer_id", "inner")
+                    .join(p, "product_id", "left")
+                    .select(*HISTORY_COLUMNS))
+    buyers = o.select("customer_id").distinct()
+    idle = c.join(buyers, "customer_id", "left_anti").select(
+        "customer_id", "customer_name",
+        *[F.lit(None).cast(t).alias(n) for n, t in (
+            ("order_id", "bigint"), ("order_date", "date"), ("final_amount", "decimal(25,6)"),
+            ("quantity", "bigint"), ("category", "string"), ("price", "decimal(18,2)"),
+            ("gross_margin", "double"))])
+    joined = with_orders.unionByName(idle)
     order = [F.col("order_date").desc_nulls_first(), F.col("order_id").asc_nulls_first(),
              "final_amount", "quantity", "category", "price", "gross_margin"]
     return with_group_row_number(joined, ["customer_id"], order, "recency_rank")

@@ -90,10 +90,19 @@ def source_warehouse(spark: SparkSession, source_dir: str) -> str:
     return f"{warehouse_dir(spark)}/marts-{digest}"
 
 
+# Marts whose plans already end in a table written to the shared folder (the
+# sequential key step), so their publish only reads that table.
+KEYED_MARTS = {"gold_dim_customers", "gold_fact_sales"}
+
+
 def publish_mart(name: str, df: DataFrame, root: str) -> DataFrame:
-    """Materialise ``df`` in the shared folder, then overwrite mart ``name``."""
+    """Materialise ``df`` in the shared folder, then overwrite mart ``name``.
+
+    The mart is fully computed before its old table is replaced, so a failing
+    mart leaves its table as it was.
+    """
     partition_by, sort_by = MART_LAYOUT[name]
-    ready = cut_lineage(df, name)
+    ready = df if name in KEYED_MARTS else cut_lineage(df, name)
     return publish_table(ready, f"{root}/{name}", partition_by, sort_by, name=name)
 
 

@@ -136,39 +136,63 @@ def _header_columns(header_line: Column) -> Column:
     return F.transform(cols, lambda c: F.regexp_replace(c, r'^"(.*)"$', "$1"))
 
 
+def csv_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``(path, header)``: the first non-blank line of each CSV file, split into names.
+
+    Read as lines, so no file is ever held whole in memory; only lines of
+    each file's first split are kept, and the first one is picked by its
+    position in the scan (``monotonically_increasing_id`` rises within a
+    split).
+    """
+    lines = spark.read.text(paths).select(
+        decoded_path(F.col("_metadata.file_path")).alias("path"),
+        F.col("_metadata.file_block_start").alias("block"), "value",
+        F.monotonically_increasing_id().alias("pos"))
+    firsts = (lines.where((F.col("block") == 0) & (F.trim("value") != ""))
+                   .groupBy("path").agg(F.min_by("value", "pos").alias("line")))
+    return firsts.select("path", _header_columns(F.col("line")).alias("header"))
+
+
+def json_documents(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``(path, json_ok, records)`` for JSON files read as whole documents.
+
+    JSON passes when its text, wrapped in brackets, is an array of exactly
+    one value that is an object or array: newline-delimited and truncated
+    JSON fail.
+    """
+    text = F.decode(F.col("content"), "UTF-8")
+    content = spark.read.format("binaryFile").load(paths).select("path", text.alias("text"))
+    trimmed = F.trim(F.col("text"))
+    one_value = F.json_array_length(F.concat(F.lit("["), F.col("text"), F.lit("]"))) == 1
+    is_doc = F.substring(trimmed, 1, 1).isin("{", "[")
+    json_ok = F.coalesce(one_value & is_doc, F.lit(False))
+    n_records = F.when(F.substring(trimmed, 1, 1) == "[", F.json_array_length(trimmed)) \
+                 .otherwise(F.lit(1))
+    return content.select("path", json_ok.alias("json_ok"),
+                          F.when(json_ok, n_records).alias("records"))
+
+
 def inspect_files(spark: SparkSession, listing: DataFrame) -> list[Inspected]:
-    """Read headers of CSV files and validate JSON files, in parallel.
+    """Read CSV headers and validate JSON files, in parallel.
 
-    JSON passes when its text, wrapped in brackets, is an array of exactly one
-    value that is an object or array: newline-delimited and truncated JSON
-    fail.  Only one small row per file comes back.
+    Only one small row per file comes back to the driver.
     """
     rows = listing.where(F.col("format").isNotNull()).collect()
-    nonempty = [r.path for r in rows if r.size > 0]
-    facts = {}
-    if nonempty:
-        text = F.decode(F.col("content"), "UTF-8")
-        content = spark.read.format("binaryFile").load(nonempty).select("path", text.alias("text"))
-        trimmed = F.trim(F.col("text"))
-        one_value = F.json_array_length(F.concat(F.lit("["), F.col("text"), F.lit("]"))) == 1
-        is_doc = F.substring(trimmed, 1, 1).isin("{", "[")
-        json_ok = F.coalesce(one_value & is_doc, F.lit(False))
-        n_records = F.when(F.substring(trimmed, 1, 1) == "[", F.json_array_length(trimmed)) \
-                     .otherwise(F.lit(1))
-        header_line = F.regexp_extract(F.col("text"), r"^([^\r\n]*)", 1)
-        info = content.select(
-            "path", json_ok.alias("json_ok"), F.when(json_ok, n_records).alias("records"),
-            F.when(F.trim(header_line) != "", _header_columns(header_line)).alias("header"))
-        for r in info.collect():
-            facts[r.path] = r
+    csv_paths = [r.path for r in rows if r.size > 0 and r.format == "csv"]
+    json_paths = [r.path for r in rows if r.size > 0 and r.format == "json"]
+    headers = {}
+    if csv_paths:
+        headers = {r.path: list(r.header) for r in csv_headers(spark, csv_paths).collect()}
+    docs = {}
+    if json_paths:
+        docs = {r.path: r for r in json_documents(spark, json_paths).collect()}
     out = []
     for r in rows:
-        f = facts.get(r.path)
+        doc = docs.get(r.path)
         out.append(Inspected(path=r.path, file_path=r.file_path, file_name=r.file_name,
-                             format=r.format, size=r.size,
-                             header=list(f.header) if f is not None and f.header else None,
-                             json_ok=bool(f.json_ok) if f is not None else False,
-                             records=f.records if f is not None else None))
+                             format=r.format, size=r.size, header=headers.get(r.path),
+                             json_ok=bool(doc.json_ok) if doc is not None else False,
+                             records=doc.records if doc is not None else None))
     return out
 
 
