@@ -153,3 +153,56 @@ def merge_latest_orders(current: DataFrame | None, load: DataFrame) -> DataFrame
     order = [F.col("_ingested_at").desc_nulls_last()] + [
         F.col(c).desc_nulls_last() for c in ORDER_COLUMNS if c != "_ingested_at"]
     return latest_per_key(rows, ["order_id"], order)
+
+
+def email_variants(raw_customers: DataFrame) -> DataFrame:
+    """E-mail addresses that differ only in case or surrounding spaces.
+
+    Exact-match deduplication keeps such customers apart; this lists each
+    normalised address with its stored spellings and the customers behind
+    them, so they can be reviewed.  Spellings are one aggregate per address.
+    """
+    rows = raw_customers.where(F.col("email").isNotNull()).select(
+        F.lower(F.trim("email")).alias("normalized_email"), "email", "customer_id")
+    return (rows.groupBy("normalized_email").agg(
+                F.count_distinct("email").alias("spellings"),
+                F.count_distinct("customer_id").alias("customers"),
+                F.count(F.lit(1)).alias("row_count"))
+            .where(F.col("spellings") > 1))
+
+
+def product_price_changes(raw_products: DataFrame) -> DataFrame:
+    """Products re-exported with another price: loads, first and last price.
+
+    Like the order corrections audit, the first load's lowest price and the
+    last load's highest price (NULL lowest) come from one partial aggregate.
+    """
+    rows = raw_products.where(F.col("product_id").isNotNull())
+    first = F.min(F.struct("_ingested_at", F.col("price").isNotNull().alias("h"), "price"))
+    last = F.max(F.struct("_ingested_at", F.col("price").isNotNull().alias("h"), "price"))
+    prices = F.count_distinct("price") + F.max(F.col("price").isNull()).cast("int")
+    return (rows.groupBy("product_id").agg(
+                prices.alias("__prices"),
+                F.count_distinct("_ingested_at").alias("loads"),
+                first.alias("__first"), last.alias("__last"))
+            .where(F.col("__prices") >= 2)
+            .select("product_id", "loads", F.col("__first.price").alias("first_price"),
+                    F.col("__last.price").alias("last_price")))
+
+
+def late_revenue_share(orders: DataFrame, max_lag_days: int = 2) -> DataFrame:
+    """Per month of order date: staged revenue, the part loaded late, its share.
+
+    A row is late when it loaded more than ``max_lag_days`` days after its
+    order date; such rows change summaries already published.
+    """
+    lag = F.datediff(F.to_date("_ingested_at"), F.col("order_date"))
+    late = lag > max_lag_days
+    total = F.sum("final_amount")
+    late_sum = F.sum(F.when(late, F.col("final_amount")))
+    return orders.groupBy(F.trunc("order_date", "month").alias("order_month")).agg(
+        total.alias("revenue"),
+        F.coalesce(late_sum, F.lit(0).cast("decimal(35,6)")).alias("late_revenue"),
+        F.count_if(late).alias("late_rows"),
+        F.when(total != 0, F.coalesce(late_sum, F.lit(0)).cast("double") / total.cast("double"))
+         .alias("late_share"))

@@ -408,3 +408,20 @@ def merge_order_corrections_job(spark, source_dir):
     run = Run(spark, source_dir)
     merged = audits.merge_latest_orders(None, run.raw.orders)
     return publish_table(cut_lineage(merged, "orders-current"), f"{run.warehouse()}/orders_current")
+
+
+# Further audits -------------------------------------------------------------------------
+
+def email_variants_job(spark, source_dir):
+    """E-mails differing only in case or spaces, which exact dedup keeps apart."""
+    return audits.email_variants(Run(spark, source_dir).raw.customers)
+
+
+def product_price_changes_job(spark, source_dir):
+    """Products re-exported with another price: loads, first and last price."""
+    return audits.product_price_changes(Run(spark, source_dir).raw.products)
+
+
+def late_revenue_share_job(spark, source_dir):
+    """Per order month, the share of staged revenue that loaded late."""
+    return audits.late_revenue_share(Run(spark, source_dir).staged.orders)
