@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import final_amount, gross_margin
 from tillroll.operators.dedup import latest_per_key
+from tillroll.operators.filters import require_columns
 
 STAGED_ORDER_COLUMNS = ["order_id", "customer_id", "product_id", "order_date", "amount",
                         "quantity", "discount", "final_amount", "created_at", "_ingested_at"]
@@ -45,8 +46,7 @@ def stage_orders(raw_orders: DataFrame) -> DataFrame:
     Repeated rows and ids, NULL products, unknown customers and NULL or
     negative amounts all pass; they are reported by the quality checks.
     """
-    kept = raw_orders.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()
-                            & F.col("order_date").isNotNull())
+    kept = require_columns(raw_orders, ORDER_KEY_COLUMNS)
     return kept.select("order_id", "customer_id", "product_id", "order_date", "amount",
                        "quantity", "discount", final_amount().alias("final_amount"),
                        "created_at", "_ingested_at")
