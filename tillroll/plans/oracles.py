@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns.
+"""Expected-result SQL (DuckDB dialect) stating what each job returns.
 
 Each ``sql/<job>.sql`` file is one SELECT over the raw tables, written for the
 fixed run clock 2026-04-26 00:00:00 of the sample data.  A first line
@@ -24,7 +24,7 @@ def _body(name: str) -> tuple[list[str], str]:
     return needs, "\n".join(lines).strip().rstrip(";")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The self-contained SQL of ``name`` with its required CTEs."""
     order: list[str] = []
 
@@ -47,5 +47,5 @@ def reference_sql(name: str) -> str:
 
 
 def oracle_queries() -> dict[str, str]:
-    """SQL of every job that has a reference file."""
-    return {p.stem: reference_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))}
+    """SQL of every job that has an expected-result file."""
+    return {p.stem: expected_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))}
