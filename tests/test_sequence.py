@@ -76,3 +76,15 @@ def test_top_k_per_group_and_top_k(df):
     head = top_k(df, [F.col("id").desc()], 5, "rk").collect()
     assert [r.id for r in sorted(head, key=lambda r: r.rk)] == sorted(
         [r.id for r in df.collect()], reverse=True)[:5]
+
+
+def test_aggregate_with_distinct_matches_native(df):
+    from tillroll.operators.aggregate import aggregate_with_distinct
+    from compare import canon
+    ours = aggregate_with_distinct(df, ["g", F.upper("s").alias("su")],
+                                   [F.sum("v").alias("total"), F.count(F.lit(1)).alias("n")],
+                                   {"dv": "v", "did": "id"})
+    native = df.groupBy("g", F.upper("s").alias("su")).agg(
+        F.sum("v").alias("total"), F.count(F.lit(1)).alias("n"),
+        F.count_distinct("v").alias("dv"), F.count_distinct("id").alias("did"))
+    assert canon(ours.collect()) == canon(native.collect())

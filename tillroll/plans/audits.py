@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.aggregate import aggregate_with_distinct
 from tillroll.operators.dedup import latest_per_key
 from tillroll.operators.quality import unique
 from tillroll.schemas import RAW_ORDERS
@@ -57,15 +58,14 @@ def order_corrections_audit(raw_orders: DataFrame) -> DataFrame:
     rows = raw_orders.where(F.col("order_id").isNotNull())
     first = F.min(F.struct("_ingested_at", F.col("amount").isNotNull().alias("h"), "amount"))
     last = F.max(F.struct("_ingested_at", F.col("amount").isNotNull().alias("h"), "amount"))
-    distinct_amounts = (F.count_distinct("amount")
-                        + F.max(F.col("amount").isNull()).cast("int"))
-    return (rows.groupBy("order_id").agg(
-                distinct_amounts.alias("__amounts"),
-                F.count_distinct("_ingested_at").alias("loads"),
-                F.min("_ingested_at").alias("first_ingested_at"),
-                F.max("_ingested_at").alias("last_ingested_at"),
-                first.alias("__first"), last.alias("__last"))
-            .where(F.col("__amounts") >= 2)
+    grouped = aggregate_with_distinct(
+        rows, ["order_id"],
+        [F.max(F.col("amount").isNull()).cast("int").alias("__null_amount"),
+         F.min("_ingested_at").alias("first_ingested_at"),
+         F.max("_ingested_at").alias("last_ingested_at"),
+         first.alias("__first"), last.alias("__last")],
+        {"__amounts": "amount", "loads": "_ingested_at"})
+    return (grouped.where(F.col("__amounts") + F.col("__null_amount") >= 2)
             .select("order_id", "loads", "first_ingested_at", "last_ingested_at",
                     F.col("__first.amount").alias("first_amount"),
                     F.col("__last.amount").alias("last_amount")))
@@ -164,11 +164,11 @@ def email_variants(raw_customers: DataFrame) -> DataFrame:
     """
     rows = raw_customers.where(F.col("email").isNotNull()).select(
         F.lower(F.trim("email")).alias("normalized_email"), "email", "customer_id")
-    return (rows.groupBy("normalized_email").agg(
-                F.count_distinct("email").alias("spellings"),
-                F.count_distinct("customer_id").alias("customers"),
-                F.count(F.lit(1)).alias("row_count"))
-            .where(F.col("spellings") > 1))
+    grouped = aggregate_with_distinct(rows, ["normalized_email"],
+                                      [F.count(F.lit(1)).alias("row_count")],
+                                      {"spellings": "email", "customers": "customer_id"})
+    return (grouped.where(F.col("spellings") > 1)
+                   .select("normalized_email", "spellings", "customers", "row_count"))
 
 
 def product_price_changes(raw_products: DataFrame) -> DataFrame:
@@ -180,12 +180,12 @@ def product_price_changes(raw_products: DataFrame) -> DataFrame:
     rows = raw_products.where(F.col("product_id").isNotNull())
     first = F.min(F.struct("_ingested_at", F.col("price").isNotNull().alias("h"), "price"))
     last = F.max(F.struct("_ingested_at", F.col("price").isNotNull().alias("h"), "price"))
-    prices = F.count_distinct("price") + F.max(F.col("price").isNull()).cast("int")
-    return (rows.groupBy("product_id").agg(
-                prices.alias("__prices"),
-                F.count_distinct("_ingested_at").alias("loads"),
-                first.alias("__first"), last.alias("__last"))
-            .where(F.col("__prices") >= 2)
+    grouped = aggregate_with_distinct(
+        rows, ["product_id"],
+        [F.max(F.col("price").isNull()).cast("int").alias("__null_price"),
+         first.alias("__first"), last.alias("__last")],
+        {"__prices": "price", "loads": "_ingested_at"})
+    return (grouped.where(F.col("__prices") + F.col("__null_price") >= 2)
             .select("product_id", "loads", F.col("__first.price").alias("first_price"),
                     F.col("__last.price").alias("last_price")))
 

@@ -52,7 +52,8 @@ class Run:
         return marts.gold_fact_sales(self.staged.orders, self.staged.products, self.run_ts)
 
     def summary(self) -> DataFrame:
-        return marts.gold_summary_daily_sales(self.staged.orders, self.run_ts)
+        """The daily summary as an input of other reports (not sorted)."""
+        return marts.gold_summary_daily_sales(self.staged.orders, self.run_ts, ordered=False)
 
     def history(self) -> DataFrame:
         s = self.staged

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import (customer_segment, day_of_week, days_since, mean,
                                             run_timestamp)
+from tillroll.operators.aggregate import aggregate_with_distinct
 from tillroll.operators.sequence import with_row_number
 
 DIM_CUSTOMER_COLUMNS = [
@@ -97,21 +98,29 @@ def gold_fact_sales(orders: DataFrame, products: DataFrame, run_ts: datetime) ->
 
 def daily_measures(orders: DataFrame) -> DataFrame:
     """The summary measures per order_date, without the run clock."""
-    return orders.groupBy(F.col("order_date").alias("sales_date")).agg(
-        F.count_distinct("order_id").alias("total_transactions"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.sum("final_amount").alias("total_revenue"),
-        mean("final_amount").alias("avg_transaction_value"),
-        F.min("final_amount").alias("min_order_value"),
-        F.max("final_amount").alias("max_order_value"),
-        F.sum("quantity").alias("total_quantity_sold"))
-
-
-def gold_summary_daily_sales(orders: DataFrame, run_ts: datetime) -> DataFrame:
-    """What was sold each day, newest day first.  Days without sales are absent."""
-    return (daily_measures(orders)
-            .withColumn("last_updated", run_timestamp(run_ts))
-            .orderBy(F.col("sales_date").desc()))
+    measures = aggregate_with_distinct(
+        orders.withColumnRenamed("order_date", "sales_date"), ["sales_date"],
+        [F.sum("final_amount").alias("total_revenue"),
+         mean("final_amount").alias("avg_transaction_value"),
+         F.min("final_amount").alias("min_order_value"),
+         F.max("final_amount").alias("max_order_value"),
+         F.sum("quantity").alias("total_quantity_sold")],
+        {"total_transactions": "order_id", "unique_customers": "customer_id"})
+    return measures.select("sales_date", "total_transactions", "unique_customers",
+                           "total_revenue", "avg_transaction_value", "min_order_value",
+                           "max_order_value", "total_quantity_sold")
+
+
+def gold_summary_daily_sales(orders: DataFrame, run_ts: datetime,
+                             ordered: bool = True) -> DataFrame:
+    """What was sold each day, newest day first.  Days without sales are absent.
+
+    ``ordered=False`` skips the final global sort (a sampling pass and a range
+    shuffle) where the order is not kept anyway: when the mart is stored, or
+    read by another aggregate.
+    """
+    summary = daily_measures(orders).withColumn("last_updated", run_timestamp(run_ts))
+    return summary.orderBy(F.col("sales_date").desc()) if ordered else summary
 
 
 def gold_product_performance(products: DataFrame, orders: DataFrame,
@@ -121,12 +130,12 @@ def gold_product_performance(products: DataFrame, orders: DataFrame,
     Orders are aggregated per product first, so a best-seller is combined
     map-side; unsold products keep counts of 0 and NULL sums.
     """
-    measures = orders.groupBy("product_id").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.sum("quantity").alias("total_quantity_sold"),
-        F.sum("final_amount").alias("total_revenue"),
-        mean("final_amount").alias("avg_order_value"))
+    measures = aggregate_with_distinct(
+        orders, ["product_id"],
+        [F.sum("quantity").alias("total_quantity_sold"),
+         F.sum("final_amount").alias("total_revenue"),
+         mean("final_amount").alias("avg_order_value")],
+        {"total_orders": "order_id", "unique_customers": "customer_id"})
     p = products.select("product_id", "product_name", "category")
     joined = p.join(measures, "product_id", "left")
     return joined.select(

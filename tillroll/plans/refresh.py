@@ -78,7 +78,8 @@ def mart_frames(staged: Staged, run_ts: datetime) -> dict:
         "gold_dim_customers": lambda: marts.gold_dim_customers(
             staged.customers, staged.orders, run_ts),
         "gold_fact_sales": lambda: marts.gold_fact_sales(staged.orders, staged.products, run_ts),
-        "gold_summary_daily_sales": lambda: marts.gold_summary_daily_sales(staged.orders, run_ts),
+        "gold_summary_daily_sales": lambda: marts.gold_summary_daily_sales(
+            staged.orders, run_ts, ordered=False),
         "gold_product_performance": lambda: marts.gold_product_performance(
             staged.products, staged.orders, run_ts),
     }

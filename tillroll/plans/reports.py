@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import date_spine
 from tillroll.functions.expressions import as_of_literal, mean, surrogate_key
+from tillroll.operators.aggregate import aggregate_with_distinct
 from tillroll.operators.dedup import latest_per_key
 from tillroll.operators.sequence import with_rank
 from tillroll.operators.topk import top_k, top_k_per_group
@@ -74,10 +75,10 @@ def weekday_sales(fact: DataFrame) -> DataFrame:
 
 def quarterly_sales(fact: DataFrame) -> DataFrame:
     """Revenue, distinct orders and buyers per calendar quarter."""
-    return fact.groupBy("sales_year", "sales_quarter").agg(
-        F.count_distinct("sales_id").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("sale_amount").alias("revenue"))
+    out = aggregate_with_distinct(fact, ["sales_year", "sales_quarter"],
+                                  [F.sum("sale_amount").alias("revenue")],
+                                  {"orders": "sales_id", "customers": "customer_id"})
+    return out.select("sales_year", "sales_quarter", "orders", "customers", "revenue")
 
 
 def top_customers_by_value(dim: DataFrame, k: int = 100) -> DataFrame:
