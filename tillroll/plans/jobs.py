@@ -51,6 +51,14 @@ class Run:
     def fact(self) -> DataFrame:
         return marts.gold_fact_sales(self.staged.orders, self.staged.products, self.run_ts)
 
+    def fact_rows(self) -> DataFrame:
+        """The fact without its key, for reports that do not use the key."""
+        return marts.fact_rows(self.staged.orders, self.staged.products, self.run_ts)
+
+    def dim_rows(self) -> DataFrame:
+        """The dimension without its key, for reports that do not use the key."""
+        return marts.dim_rows(self.staged.customers, self.staged.orders, self.run_ts)
+
     def summary(self) -> DataFrame:
         """The daily summary as an input of other reports (not sorted)."""
         return marts.gold_summary_daily_sales(self.staged.orders, self.run_ts, ordered=False)
@@ -145,7 +153,7 @@ def refresh_by_tag_job(spark, source_dir):
 
 def monthly_category_sales_job(spark, source_dir):
     """Monthly revenue, orders and units per category from the sales fact."""
-    return reports.monthly_category_sales(Run(spark, source_dir).fact())
+    return reports.monthly_category_sales(Run(spark, source_dir).fact_rows())
 
 
 def category_profit_job(spark, source_dir):
@@ -160,22 +168,22 @@ def value_tier_daily_job(spark, source_dir):
 
 def segment_summary_job(spark, source_dir):
     """Customers, orders and lifetime value per customer segment."""
-    return reports.segment_summary(Run(spark, source_dir).dim())
+    return reports.segment_summary(Run(spark, source_dir).dim_rows())
 
 
 def state_city_sales_job(spark, source_dir):
     """Customers, orders and lifetime value per state and city."""
-    return reports.state_city_sales(Run(spark, source_dir).dim())
+    return reports.state_city_sales(Run(spark, source_dir).dim_rows())
 
 
 def weekday_sales_job(spark, source_dir):
     """Sales by day of the week, Sunday 0 to Saturday 6."""
-    return reports.weekday_sales(Run(spark, source_dir).fact())
+    return reports.weekday_sales(Run(spark, source_dir).fact_rows())
 
 
 def quarterly_sales_job(spark, source_dir):
     """Revenue, orders and buyers per calendar quarter."""
-    return reports.quarterly_sales(Run(spark, source_dir).fact())
+    return reports.quarterly_sales(Run(spark, source_dir).fact_rows())
 
 
 def top_customers_by_value_job(spark, source_dir):
@@ -185,7 +193,7 @@ def top_customers_by_value_job(spark, source_dir):
 
 def top_products_per_category_job(spark, source_dir):
     """The five best-selling product names by revenue in each category."""
-    return reports.top_products_per_category(Run(spark, source_dir).fact())
+    return reports.top_products_per_category(Run(spark, source_dir).fact_rows())
 
 
 def latest_order_per_customer_job(spark, source_dir):
@@ -262,8 +270,8 @@ def unattributed_revenue_job(spark, source_dir):
 def revenue_reconciliation_job(spark, source_dir):
     """Revenue across staged orders, fact, summary and dimension in one row."""
     run = Run(spark, source_dir)
-    return reports.revenue_reconciliation(run.staged.orders, run.fact(), run.summary(),
-                                          run.dim())
+    return reports.revenue_reconciliation(run.staged.orders, run.fact_rows(), run.summary(),
+                                          run.dim_rows())
 
 
 def load_volume_by_file_job(spark, source_dir):

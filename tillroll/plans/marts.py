@@ -46,13 +46,13 @@ def customer_order_measures(orders: DataFrame) -> DataFrame:
         F.min("order_date").alias("first_order_date"))
 
 
-def gold_dim_customers(customers: DataFrame, orders: DataFrame, run_ts: datetime) -> DataFrame:
-    """One row per staged customer with order measures, segment and a key.
+def dim_rows(customers: DataFrame, orders: DataFrame, run_ts: datetime) -> DataFrame:
+    """The customer dimension without its sequential key.
 
     Orders are aggregated per customer first and then left-joined, which is
     the same as join-then-group because staged customers have distinct
-    e-mails (each is its own group).  ``customer_key`` numbers rows 1..N by
-    customer id, then e-mail, NULL last.
+    e-mails (each is its own group).  Reports that do not need the key read
+    this, so they skip the global numbering.
     """
     measures = customer_order_measures(orders)
     c = customers.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"),
@@ -65,20 +65,28 @@ def gold_dim_customers(customers: DataFrame, orders: DataFrame, run_ts: datetime
         "first_order_date", days_since("last_order_date", run_ts).alias("days_since_last_order"),
         customer_segment(total).alias("customer_segment"), "created_at",
         run_timestamp(run_ts).alias("last_updated"))
+    return dim
+
+
+def gold_dim_customers(customers: DataFrame, orders: DataFrame, run_ts: datetime) -> DataFrame:
+    """One row per staged customer with order measures, segment and a key.
+
+    ``customer_key`` numbers rows 1..N by customer id, then e-mail, NULL last.
+    """
     keyed = with_row_number(
-        dim, [F.col("customer_id").asc_nulls_last(), F.col("email").asc_nulls_last()],
+        dim_rows(customers, orders, run_ts),
+        [F.col("customer_id").asc_nulls_last(), F.col("email").asc_nulls_last()],
         "customer_key")
     return keyed.select(*DIM_CUSTOMER_COLUMNS)
 
 
-def gold_fact_sales(orders: DataFrame, products: DataFrame, run_ts: datetime) -> DataFrame:
-    """Staged orders with product attributes, calendar parts and a key.
+def fact_rows(orders: DataFrame, products: DataFrame, run_ts: datetime) -> DataFrame:
+    """The sales fact without its sequential key.
 
     A left join to staged products: a repeated product id multiplies rows.
     The join strategy is left to the planner: the product side is broadcast
     only when its measured size is under the broadcast threshold, otherwise a
     sort-merge join runs and AQE splits the partitions of the hot products.
-    ``sales_key`` numbers rows 1..N over all columns ascending, NULL first.
     """
     p = products.select("product_id", "product_name", "category", "price", "gross_margin")
     joined = orders.join(p, "product_id", "left")
@@ -90,8 +98,16 @@ def gold_fact_sales(orders: DataFrame, products: DataFrame, run_ts: datetime) ->
         F.quarter("order_date").alias("sales_quarter"),
         day_of_week("order_date").alias("sales_dayofweek"),
         run_timestamp(run_ts).alias("last_updated"))
+    return fact
+
+
+def gold_fact_sales(orders: DataFrame, products: DataFrame, run_ts: datetime) -> DataFrame:
+    """Staged orders with product attributes, calendar parts and a key.
+
+    ``sales_key`` numbers rows 1..N over all columns ascending, NULL first.
+    """
     keyed = with_row_number(
-        fact, ["sales_id", "customer_id", "order_date", "sale_amount", "quantity",
+        fact_rows(orders, products, run_ts), ["sales_id", "customer_id", "order_date", "sale_amount", "quantity",
                "product_name", "category", "price", "gross_margin"], "sales_key")
     return keyed.select(*FACT_SALES_COLUMNS)
 
