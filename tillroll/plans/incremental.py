@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from tillroll.functions.expressions import run_timestamp
 from tillroll.plans.marts import DAILY_SUMMARY_COLUMNS, daily_measures
 from tillroll.plans.staging import stage_orders
-from tillroll.session import cut_lineage
+from tillroll.session import cut_lineage, release_scratch, scratch_mark
 from tillroll.sources.files import list_files
 
 STAGED_STORE_SCHEMA = T.StructType([
@@ -114,8 +114,12 @@ def recompute_dates(spark: SparkSession, touched: DataFrame, staged_root: str,
             kept.select(*SUMMARY_STORE_SCHEMA.fieldNames()))
     # One row per day of the touched months: materialised before the overwrite,
     # because the rows kept are read from the partitions being replaced.
-    ready = cut_lineage(fresh.select(*SUMMARY_STORE_SCHEMA.fieldNames()), "summary-upsert")
-    overwrite_partitions(ready.coalesce(1), summary_root, ["sales_month"])
+    mark = scratch_mark()
+    try:
+        ready = cut_lineage(fresh.select(*SUMMARY_STORE_SCHEMA.fieldNames()), "summary-upsert")
+        overwrite_partitions(ready.coalesce(1), summary_root, ["sales_month"])
+    finally:
+        release_scratch(spark, mark)
 
 
 def upsert_daily_summary(spark: SparkSession, raw_load: DataFrame, staged_root: str,

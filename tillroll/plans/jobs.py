@@ -21,7 +21,7 @@ from tillroll.plans import audits, marts, models, reports
 from tillroll.plans.quality_report import quality_report
 from tillroll.plans.refresh import (MART_TAGS, Staged, default_run_ts, mart_frames,
                                     publish_mart, refresh_from, source_warehouse, stage)
-from tillroll.session import cut_lineage
+from tillroll.session import cut_lineage, release_scratch, scratch_mark
 from tillroll.sources.tables import publish_table, read_raw, read_table
 
 
@@ -108,8 +108,12 @@ def order_metrics_job(spark, source_dir):
 
 def _published_mart(spark, source_dir, name):
     run = Run(spark, source_dir)
-    df = mart_frames(run.staged, run.run_ts)[name]()
-    return publish_mart(name, df, run.warehouse())
+    mark = scratch_mark()
+    try:
+        df = mart_frames(run.staged, run.run_ts)[name]()
+        return publish_mart(name, df, run.warehouse())
+    finally:
+        release_scratch(spark, mark)
 
 
 def dim_customers_job(spark, source_dir):
@@ -407,16 +411,22 @@ def quarantine_raw_orders_job(spark, source_dir):
     """Split raw orders into clean and quarantined tables; return the quarantine."""
     run = Run(spark, source_dir)
     root = run.warehouse()
-    tagged = cut_lineage(audits.order_reasons(run.raw.orders, run.raw.customers), "quarantine")
-    publish_table(tagged.where(F.size("reasons") == 0).drop("reasons"), f"{root}/orders_clean")
-    return publish_table(tagged.where(F.size("reasons") > 0), f"{root}/orders_quarantine")
+    mark = scratch_mark()
+    try:
+        tagged = cut_lineage(audits.order_reasons(run.raw.orders, run.raw.customers),
+                             "quarantine")
+        publish_table(tagged.where(F.size("reasons") == 0).drop("reasons"),
+                      f"{root}/orders_clean")
+        return publish_table(tagged.where(F.size("reasons") > 0), f"{root}/orders_quarantine")
+    finally:
+        release_scratch(spark, mark)
 
 
 def merge_order_corrections_job(spark, source_dir):
     """Merge the raw order loads into one current orders table by order id."""
     run = Run(spark, source_dir)
     merged = audits.merge_latest_orders(None, run.raw.orders)
-    return publish_table(cut_lineage(merged, "orders-current"), f"{run.warehouse()}/orders_current")
+    return publish_table(merged, f"{run.warehouse()}/orders_current")
 
 
 # Further audits -------------------------------------------------------------------------

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans import marts, staging
-from tillroll.session import cut_lineage, warehouse_dir
+from tillroll.session import cut_lineage, release_scratch, scratch_mark, warehouse_dir
 from tillroll.sources.tables import RawTables, publish_table, publish_view, read_raw
 
 # Tags a mart carries; a refresh may select one tag.
@@ -119,9 +119,15 @@ def refresh(spark: SparkSession, raw: RawTables, root: str, run_ts: datetime | N
     builders = mart_frames(staged, run_ts)
     wanted = [m for m in MART_TAGS if tags is None or tags in MART_TAGS[m]]
     counts = []
-    for name in wanted:
-        table = publish_mart(name, builders[name](), root)
-        counts.append((name, table.count()))
+    mark = scratch_mark()
+    try:
+        for name in wanted:
+            table = publish_mart(name, builders[name](), root)
+            counts.append((name, table.count()))
+    finally:
+        # Published marts are read from their own location; the run's
+        # intermediate tables are no longer needed.
+        release_scratch(spark, mark)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

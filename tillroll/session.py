@@ -64,9 +64,36 @@ def warehouse_dir(spark: SparkSession) -> str:
     return shared_dir(spark) + "/tillroll-warehouse"
 
 
+# Scratch folders this process created with fresh_path, in creation order.
+_SCRATCH: list[str] = []
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder, for one run's output."""
-    return f"{shared_dir(spark)}/tillroll-runs/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/tillroll-runs/{name}-{uuid.uuid4().hex[:12]}"
+    _SCRATCH.append(path)
+    return path
+
+
+def scratch_mark() -> int:
+    """A marker for :func:`release_scratch`: scratch folders made after it."""
+    return len(_SCRATCH)
+
+
+def release_scratch(spark: SparkSession, mark: int) -> None:
+    """Delete the scratch folders this process made since ``mark``.
+
+    Only folders created by :func:`fresh_path` in this process are removed,
+    once nothing reads them any more (their results are published).
+    """
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm = spark.sparkContext._jvm
+    while len(_SCRATCH) > mark:
+        path = _SCRATCH.pop()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            fs.delete(p, True)
 
 
 def cut_lineage(df, name: str = "stage"):

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.session import cut_lineage
+from tillroll.session import cut_lineage, release_scratch, scratch_mark
 from tillroll.sources.files import (base_name, decoded_path, list_files, parent_folder,
                                     qualified, relative_path)
 
@@ -321,13 +321,17 @@ def land_listing(spark: SparkSession, listing: DataFrame, lake_root: str, run_ts
     groups = parse_csv_files(spark, files)
     lake = lake_root.rstrip("/") + "/" + prefix.strip("/")
     counts: dict[str, int] = {}
-    if groups:
-        # The parsed records are written once to the shared folder, then both
-        # counted and landed from there.
-        staged = {cols: cut_lineage(df, "csv-parse") for cols, df in groups.items()}
-        counted = csv_row_counts(staged)
-        counts = {r["__path"]: r["__rows"] for r in counted.collect()}
-        land_csv(staged, lake, run_ts, add_metadata, batch_id)
+    mark = scratch_mark()
+    try:
+        if groups:
+            # The parsed records are written once to the shared folder, then
+            # both counted and landed from there.
+            staged = {cols: cut_lineage(df, "csv-parse") for cols, df in groups.items()}
+            counted = csv_row_counts(staged)
+            counts = {r["__path"]: r["__rows"] for r in counted.collect()}
+            land_csv(staged, lake, run_ts, add_metadata, batch_id)
+    finally:
+        release_scratch(spark, mark)
     envelopes = json_envelopes(spark, files, run_ts)
     if envelopes is not None:
         land_json(envelopes, lake, run_ts, batch_id)
