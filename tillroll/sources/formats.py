@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tillroll.sources.files import base_name, decoded_path, qualified
 from tillroll.sources.landing import (MANIFEST_SCHEMA, drop_listing, file_suffix,
                                       inspect_files, iso_text, land_listing, parse_csv_files)
-from tillroll.sources.readback import typed
+from tillroll.functions.parsing import typed
 
 
 def with_lineage(df: DataFrame, run_ts: datetime) -> DataFrame:
