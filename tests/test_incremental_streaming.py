@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import canon
 
+from tillroll.functions.expressions import run_timestamp
 from tillroll.plans import marts, staging
 from tillroll.plans.audits import order_reasons
 from tillroll.plans.incremental import upsert_daily_summary
@@ -24,9 +25,9 @@ def _measures(df):
 def test_incremental_equals_full_rebuild_and_is_idempotent(spark, sf0001, scratch_dir):
     orders = read_table(spark, sf0001, "raw_orders")
     staged, summary = os.path.join(scratch_dir, "s"), os.path.join(scratch_dir, "m")
-    upsert_daily_summary(spark, orders.where(F.col("_ingested_at") < F.lit(CUT)), staged,
+    upsert_daily_summary(spark, orders.where(F.col("_ingested_at") < run_timestamp(CUT)), staged,
                          summary, CUT)
-    second = orders.where(F.col("_ingested_at") >= F.lit(CUT))
+    second = orders.where(F.col("_ingested_at") >= run_timestamp(CUT))
     after = upsert_daily_summary(spark, second, staged, summary, datetime(2026, 4, 26))
     full = marts.gold_summary_daily_sales(staging.stage_orders(orders), datetime(2026, 4, 26))
     assert _measures(after) == _measures(full)
@@ -44,9 +45,9 @@ def _feed(spark, orders, incoming, chunks):
     for i, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])):
         part = orders
         if lo is not None:
-            part = part.where(F.col("_ingested_at") >= F.lit(lo))
+            part = part.where(F.col("_ingested_at") >= run_timestamp(lo))
         if hi is not None:
-            part = part.where(F.col("_ingested_at") < F.lit(hi))
+            part = part.where(F.col("_ingested_at") < run_timestamp(hi))
         part.repartition(2).write.parquet(os.path.join(incoming, f"load-{i}"))
         yield (spark.readStream.schema(RAW_ORDERS).option("recursiveFileLookup", "true")
                     .option("maxFilesPerTrigger", "1").parquet(incoming))

@@ -35,3 +35,11 @@ def test_filters_and_pruning_reach_the_scan(spark, sf001):
                                                 datetime(2026, 4, 26)))
     assert "PushedFilters: [IsNotNull(order_id), IsNotNull(customer_id), IsNotNull(order_date)]" in plan
     assert "_source_file" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_no_nested_loop_or_cartesian_joins(spark, sf001):
+    from tillroll.plans.jobs import Run
+    run = Run(spark, sf001)
+    for df in (run.history(), run.metrics(), run.fact_rows(), run.dim_rows()):
+        plan = _plan(df)
+        assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan

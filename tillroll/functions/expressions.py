@@ -91,8 +91,12 @@ def mean(c) -> Column:
 
 
 def run_timestamp(run_ts: datetime) -> Column:
-    """The run clock as a zone-less timestamp literal."""
-    return F.lit(run_ts).cast(T.TimestampNTZType())
+    """The run clock as a zone-less timestamp literal.
+
+    Built from ISO text, so neither the Python process's zone nor the
+    session's zone can shift it.
+    """
+    return F.lit(run_ts.isoformat(sep=" ")).cast(T.TimestampNTZType())
 
 
 def as_of_literal(as_of) -> Column:

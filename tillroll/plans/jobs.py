@@ -307,8 +307,7 @@ def category_affinity_job(spark, source_dir):
 
 def rfm_scores_job(spark, source_dir):
     """Recency, frequency and monetary scores 1..5 for ordering customers."""
-    dim = cut_lineage(Run(spark, source_dir).dim(), "rfm-dim")
-    return reports.rfm_scores(dim)
+    return reports.rfm_scores(Run(spark, source_dir).dim())
 
 
 def new_customers_monthly_job(spark, source_dir):

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tillroll.sources.files import base_name, decoded_path, qualified
 from tillroll.sources.landing import (MANIFEST_SCHEMA, drop_listing, file_suffix,
                                       inspect_files, iso_text, land_listing, parse_csv_files)
+from tillroll.functions.expressions import run_timestamp
 from tillroll.functions.parsing import typed
 
 
@@ -25,7 +26,7 @@ def with_lineage(df: DataFrame, run_ts: datetime) -> DataFrame:
     name of the file each row was read from) on a file-scan DataFrame,
     replacing columns of those names."""
     source = base_name(decoded_path(F.col("_metadata.file_path")))
-    return df.withColumns({"_ingested_at": F.lit(run_ts).cast(T.TimestampNTZType()),
+    return df.withColumns({"_ingested_at": run_timestamp(run_ts),
                            "_source_file": source})
 
 
