@@ -443,3 +443,9 @@ def product_price_changes_job(spark, source_dir):
 def late_revenue_share_job(spark, source_dir):
     """Per order month, the share of staged revenue that loaded late."""
     return audits.late_revenue_share(Run(spark, source_dir).staged.orders)
+
+
+def customer_reactivations_job(spark, source_dir):
+    """Kept customers returning after more than 90 days without an order."""
+    run = Run(spark, source_dir)
+    return reports.customer_reactivations(run.staged.customers, run.staged.orders)

@@ -15,7 +15,7 @@ from tillroll.functions.calendar import date_spine
 from tillroll.functions.expressions import as_of_literal, mean, surrogate_key
 from tillroll.operators.aggregate import aggregate_with_distinct
 from tillroll.operators.dedup import latest_per_key
-from tillroll.operators.sequence import with_rank
+from tillroll.operators.sequence import with_group_row_number, with_rank
 from tillroll.operators.topk import top_k, top_k_per_group
 
 
@@ -327,3 +327,25 @@ def stale_daily_sales(summary: DataFrame, as_of: date, days: int = 2) -> DataFra
     """Summary rows older than the freshness threshold."""
     return (summary.where(F.col("sales_date") < F.date_sub(as_of_literal(as_of), days))
                    .select("sales_date", "total_revenue"))
+
+
+def customer_reactivations(customers: DataFrame, orders: DataFrame,
+                           min_gap_days: int = 90) -> DataFrame:
+    """Kept customers returning after more than ``min_gap_days`` without orders.
+
+    Each customer's distinct order dates are numbered in order with the
+    skew-safe per-group numbering, and each date is joined to the previous
+    one on (customer, number - 1): an equi-join on two keys, so even the
+    wholesale account's dates spread over many tasks (a ``lag`` window would
+    put them all in one).
+    """
+    kept = customers.select(F.col("id").alias("customer_id")).distinct()
+    days = (orders.join(kept, "customer_id", "left_semi")
+                  .select("customer_id", "order_date").distinct())
+    numbered = with_group_row_number(days, ["customer_id"], ["order_date"], "n")
+    previous = numbered.select("customer_id", (F.col("n") + 1).alias("n"),
+                               F.col("order_date").alias("previous_order_date"))
+    gaps = numbered.join(previous, ["customer_id", "n"]).select(
+        "customer_id", "previous_order_date", "order_date",
+        F.datediff("order_date", "previous_order_date").alias("gap_days"))
+    return gaps.where(F.col("gap_days") > min_gap_days)
