@@ -1,7 +1,6 @@
 """Format entry points on small files made up for the test."""
 
 import json
-import os
 from datetime import datetime
 
 import pytest
