@@ -268,8 +268,8 @@ def _write_partitioned(df: DataFrame, batch_id: int | None):
     cols = ["year", "month", "day"] + (["batch_id"] if batch_id is not None else [])
     if batch_id is None:
         return df.write.mode("append").partitionBy(*cols)
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    return df.write.mode("overwrite").partitionBy(*cols)
+    return (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy(*cols))
 
 
 def land_csv(groups: dict[tuple, DataFrame], lake_root: str, run_ts: datetime,

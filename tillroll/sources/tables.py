@@ -85,17 +85,13 @@ def publish_table(df: DataFrame, path: str, partition_by: Iterable[str] = (),
     out = df
     if sort_by:
         out = out.sortWithinPartitions(*(partition_by + sort_by))
-    writer = out.write.mode("overwrite").format("parquet")
+    # A full rebuild replaces every partition, not only those rewritten.
+    writer = (out.write.mode("overwrite").format("parquet")
+                 .option("partitionOverwriteMode", "static"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    writer.save(path)
     spark = df.sparkSession
-    # A full rebuild replaces every partition, not only those rewritten.
-    prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        writer.save(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
     table = spark.read.schema(df.schema).parquet(path)
     if name:
         table.createOrReplaceTempView(name)
