@@ -43,3 +43,11 @@ def test_no_nested_loop_or_cartesian_joins(spark, sf001):
     for df in (run.history(), run.metrics(), run.fact_rows(), run.dim_rows()):
         plan = _plan(df)
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_sizing_conf_scales_with_input():
+    from tillroll.session import sizing_conf
+    small = sizing_conf(10 * 1024 ** 2, 8)
+    big = sizing_conf(100 * 1024 ** 4, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)

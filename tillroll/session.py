@@ -28,6 +28,24 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, total_cores: int,
+                target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Partition settings for a job reading ``input_bytes`` on ``total_cores``.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes``
+    (never fewer than two waves of the cluster's cores), and input splits are
+    the same size, so a task's data fits in executor memory at any scale.
+    AQE still coalesces small partitions and splits skewed ones at run time.
+    """
+    by_size = -(-input_bytes // target_partition_bytes)
+    partitions = max(by_size, 2 * total_cores, 1)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "tillroll",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
