@@ -8,6 +8,7 @@ shared folder the cluster names in ``spark.checkpoint.dir``, or under
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -81,32 +82,40 @@ def warehouse_dir(spark: SparkSession) -> str:
     return shared_dir(spark) + "/tillroll-warehouse"
 
 
-# Scratch folders this process created with fresh_path, in creation order.
-_SCRATCH: list[str] = []
+# Scratch folders made with fresh_path, per thread and in creation order, so
+# runs on concurrent threads never release each other's folders.
+_SCRATCH = threading.local()
+
+
+def _scratch() -> list[str]:
+    if not hasattr(_SCRATCH, "paths"):
+        _SCRATCH.paths = []
+    return _SCRATCH.paths
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder, for one run's output."""
     path = f"{shared_dir(spark)}/tillroll-runs/{name}-{uuid.uuid4().hex[:12]}"
-    _SCRATCH.append(path)
+    _scratch().append(path)
     return path
 
 
 def scratch_mark() -> int:
     """A marker for :func:`release_scratch`: scratch folders made after it."""
-    return len(_SCRATCH)
+    return len(_scratch())
 
 
 def release_scratch(spark: SparkSession, mark: int) -> None:
-    """Delete the scratch folders this process made since ``mark``.
+    """Delete the scratch folders this thread made since ``mark``.
 
-    Only folders created by :func:`fresh_path` in this process are removed,
+    Only folders created by :func:`fresh_path` in this thread are removed,
     once nothing reads them any more (their results are published).
     """
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     jvm = spark.sparkContext._jvm
-    while len(_SCRATCH) > mark:
-        path = _SCRATCH.pop()
+    paths = _scratch()
+    while len(paths) > mark:
+        path = paths.pop()
         p = jvm.org.apache.hadoop.fs.Path(path)
         fs = p.getFileSystem(conf)
         if fs.exists(p):
