@@ -87,3 +87,15 @@ def test_register_csv(spark, folder):
     table = formats.register_csv(spark, "raw.people", str(folder / "sub"), schema)
     assert [tuple(r) for r in spark.table(table).collect()] == [("5", "q")]
     assert spark.table(table).where(F.col("id") == "5").count() == 1
+
+
+def test_loader_unwraps_envelopes(spark, tmp_path):
+    from tillroll.sources.readback import append_json_orders
+    env = tmp_path / "env.json"
+    env.write_text(json.dumps({"_ingested_at": "2026-04-26T00:00:00", "_source_file": "x.json",
+                               "_record_count": 2,
+                               "records": [{"order_id": 1}, {"order_id": "02"}]}))
+    rows = append_json_orders(spark, [str(env)], str(tmp_path / "t"), RUN_TS).collect()
+    assert sorted(r.order_id for r in rows) == [1, 2]
+    plain = formats.read_json(spark, [str(env)], ORDER_RECORD).collect()
+    assert len(plain) == 1 and plain[0].order_id is None

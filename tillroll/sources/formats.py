@@ -60,23 +60,31 @@ def read_csv(spark: SparkSession, paths: list[str], schema: T.StructType | None
     return out
 
 
-def json_documents(spark: SparkSession, paths: list[str]) -> DataFrame:
+def json_documents(spark: SparkSession, paths: list[str],
+                   unwrap_records: bool = False) -> DataFrame:
     """``(_source_file, records)`` per JSON file that is a single object or
-    array; ``records`` is the file's records as ``array<variant>``."""
+    array; ``records`` is the file's records as ``array<variant>``.
+
+    With ``unwrap_records``, an object holding a ``records`` array (a landed
+    envelope) gives that array's elements instead of itself.
+    """
     docs = spark.read.format("binaryFile").load(paths).select(
         "path", F.decode("content", "UTF-8").alias("text"))
     doc = F.try_parse_json(F.col("text"))
     single = F.json_array_length(F.concat(F.lit("["), F.col("text"), F.lit("]"))) == 1
-    as_array = F.when(F.schema_of_variant(doc).startswith("ARRAY"),
-                      F.variant_get(doc, "$", "array<variant>")) \
-                .when(F.schema_of_variant(doc).startswith("OBJECT"), F.array(doc))
+    kind = F.schema_of_variant(doc)
+    as_array = F.when(kind.startswith("ARRAY"), F.variant_get(doc, "$", "array<variant>"))
+    if unwrap_records:
+        inner = F.try_variant_get(doc, "$.records", "array<variant>")
+        as_array = as_array.when(kind.startswith("OBJECT") & inner.isNotNull(), inner)
+    as_array = as_array.when(kind.startswith("OBJECT"), F.array(doc))
     return (docs.where(F.coalesce(single, F.lit(False)))
                 .select(base_name(F.col("path")).alias("_source_file"), as_array.alias("records"))
                 .where(F.col("records").isNotNull()))
 
 
-def read_json(spark: SparkSession, paths: list[str], schema: T.StructType | None = None
-              ) -> DataFrame:
+def read_json(spark: SparkSession, paths: list[str], schema: T.StructType | None = None,
+              unwrap_records: bool = False) -> DataFrame:
     """Records of JSON documents: an object is one record, an array one per
     element.  Files that are not a single object or array give no rows.
 
@@ -84,7 +92,7 @@ def read_json(spark: SparkSession, paths: list[str], schema: T.StructType | None
     other keys dropped, numbers written as text read by value); without, each
     record is a VARIANT in column ``record`` with its position in the file.
     """
-    recs = json_documents(spark, paths).select(
+    recs = json_documents(spark, paths, unwrap_records).select(
         "_source_file", F.posexplode("records").alias("record_index", "record"))
     if schema is None:
         return recs
