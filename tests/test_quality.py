@@ -135,3 +135,18 @@ def test_approximate_measures_within_bounds(spark, sf001):
             slack = max(1, int(0.01 * n))
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
             assert ranks and any(abs(k - target) <= slack for k in range(ranks[0], ranks[-1] + 1))
+
+
+def test_merge_load_by_load_equals_one_merge_and_is_idempotent(spark, sf0001, tmp_path):
+    from compare import canon
+    from tillroll.plans.orders_current import merge_load
+    from tillroll.sources.tables import read_table
+    orders = read_table(spark, sf0001, "raw_orders")
+    table = str(tmp_path / "current")
+    merge_load(spark, orders.where(F.col("_ingested_at") < F.lit("2025-06-01").cast("timestamp_ntz")),
+               table, range_width=1000)
+    later = orders.where(F.col("_ingested_at") >= F.lit("2025-06-01").cast("timestamp_ntz"))
+    stepwise = canon(merge_load(spark, later, table, range_width=1000).collect())
+    again = canon(merge_load(spark, later, table, range_width=1000).collect())
+    once = canon(audits.merge_latest_orders(None, orders).collect())
+    assert stepwise == once == again

@@ -17,7 +17,7 @@ from tillroll.functions import calendar
 from tillroll.functions.values import column_value_list, column_values
 from tillroll.operators import quality
 from tillroll.operators.profile import profile_columns
-from tillroll.plans import audits, marts, models, reports
+from tillroll.plans import audits, marts, models, orders_current, reports
 from tillroll.plans.quality_report import quality_report
 from tillroll.plans.refresh import (MART_TAGS, Staged, default_run_ts, mart_frames,
                                     publish_mart, refresh_from, source_warehouse, stage)
@@ -424,8 +424,7 @@ def quarantine_raw_orders_job(spark, source_dir):
 def merge_order_corrections_job(spark, source_dir):
     """Merge the raw order loads into one current orders table by order id."""
     run = Run(spark, source_dir)
-    merged = audits.merge_latest_orders(None, run.raw.orders)
-    return publish_table(merged, f"{run.warehouse()}/orders_current")
+    return orders_current.merge_load(spark, run.raw.orders, f"{run.warehouse()}/orders_current")
 
 
 # Further audits -------------------------------------------------------------------------
