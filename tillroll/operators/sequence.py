@@ -24,17 +24,13 @@ from tillroll.operators.ordering import sort_specs
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in 33 bits
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def with_row_number(df: DataFrame, order_by, name: str = "row_number",
                     num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1..N over the whole DataFrame in ``order_by`` order.
 
     ``order_by`` holds column names (ascending, NULL first) or sort Columns.
+    A range partition may hold up to 2**33 rows; size
+    ``spark.sql.shuffle.partitions`` to the data (see ``sizing_conf``).
     Rows are range-partitioned and sorted once, each tagged with its
     (partition, position), and written to the shared folder; the written
     table is read twice - once for the per-partition counts (only the tag
@@ -43,9 +39,12 @@ def with_row_number(df: DataFrame, order_by, name: str = "row_number",
     row per partition, a bounded result, and become a literal offsets array.
     """
     specs = sort_specs(order_by)
-    n = _partitions(df, num_partitions)
-    ranged = (df.repartitionByRange(n, *specs)
-                .sortWithinPartitions(*specs)
+    # Without an explicit count, AQE may merge adjacent small ranges; merged
+    # partitions still follow one another in key order, and the offsets are
+    # counted from the written table, so any such layout numbers correctly.
+    ranged = (df.repartitionByRange(num_partitions, *specs) if num_partitions
+              else df.repartitionByRange(*specs))
+    ranged = (ranged.sortWithinPartitions(*specs)
                 .withColumn("__pos", F.monotonically_increasing_id()))
     ranged = cut_lineage(ranged, "row-number")
     part = F.shiftright("__pos", _LOCAL_BITS)
