@@ -5,8 +5,8 @@ every row into one task.  Here the same numbers come from a range-partitioned
 sort: rows are range-partitioned on the ordering (Spark samples the keys to
 pick balanced bounds), sorted inside each partition, and each row's number is
 its position in its partition plus the row count of all earlier partitions.
-The per-partition counts have one entry per partition, so the offsets array
-is bounded by the partition count, not by the data.
+The per-partition counts have one row per partition, so the broadcast
+offsets table is bounded by the partition count, not by the data.
 
 The ordering should be total, or rows still tied should be identical, so that
 the numbering is the same on every recomputation.
@@ -17,9 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import cut_lineage
-
 from tillroll.operators.ordering import sort_specs
+from tillroll.session import cut_lineage
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in 33 bits
 
@@ -36,7 +35,7 @@ def with_row_number(df: DataFrame, order_by, name: str = "row_number",
     table is read twice - once for the per-partition counts (only the tag
     column is scanned) and once to emit numbers - so both see exactly the
     same layout even if executors are lost in between.  The counts are one
-    row per partition, a bounded result, and become a literal offsets array.
+    row per partition, a bounded result, broadcast as the offsets table.
     """
     specs = sort_specs(order_by)
     # Without an explicit count, AQE may merge adjacent small ranges; merged
