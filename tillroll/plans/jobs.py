@@ -448,3 +448,8 @@ def customer_reactivations_job(spark, source_dir):
     """Kept customers returning after more than 90 days without an order."""
     run = Run(spark, source_dir)
     return reports.customer_reactivations(run.staged.customers, run.staged.orders)
+
+
+def basket_size_distribution_job(spark, source_dir):
+    """Per order month, order rows by quantity and their share of the month."""
+    return reports.basket_size_distribution(Run(spark, source_dir).staged.orders)

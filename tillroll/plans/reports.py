@@ -349,3 +349,18 @@ def customer_reactivations(customers: DataFrame, orders: DataFrame,
         "customer_id", "previous_order_date", "order_date",
         F.datediff("order_date", "previous_order_date").alias("gap_days"))
     return gaps.where(F.col("gap_days") > min_gap_days)
+
+
+def basket_size_distribution(orders: DataFrame) -> DataFrame:
+    """Per order month, how many order rows carry each quantity, and their share.
+
+    Counted per (month, quantity) first; the monthly totals come from that
+    small table, so no group of orders is ever gathered.
+    """
+    counts = (orders.where(F.col("quantity").isNotNull())
+                    .groupBy(F.trunc("order_date", "month").alias("order_month"), "quantity")
+                    .agg(F.count(F.lit(1)).alias("order_rows")))
+    totals = counts.groupBy("order_month").agg(F.sum("order_rows").alias("__total"))
+    return counts.join(totals, "order_month").select(
+        "order_month", "quantity", "order_rows",
+        (F.col("order_rows") / F.col("__total")).alias("share"))
