@@ -9,28 +9,22 @@ from pyspark.sql import functions as F
 def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column of ``df``: row_count, null_count, distinct_count.
 
-    Rows and NULLs come from one aggregation; each column's distinct count
-    is its own aggregate over that column alone (de-duplicated map-side), so
-    no row is copied once per column and a columnar scan reads each column
-    only where it is counted.  Distinct counts are exact and compare values
-    by type: text exactly, decimals by value.
+    All measures come from one aggregation over one scan: a profile touches
+    every column, so reading the table once matters more than the row
+    copies Spark makes to count each column's distinct values.  Distinct
+    counts are exact and compare values by type: text exactly, decimals by
+    value.
     """
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(cols):
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"__n{i}"))
+        aggs.append(F.count_distinct(F.col(c)).alias(f"__d{i}"))
     wide = df.agg(*aggs)
     stacked = F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"__n{i}").alias("null_count"))
+        F.struct(F.lit(c).alias("column_name"), F.col(f"__n{i}").alias("null_count"),
+                 F.col(f"__d{i}").alias("distinct_count"))
         for i, c in enumerate(cols)]))
-    nulls = wide.select(F.col("__rows").alias("row_count"), stacked)
-    distinct = None
-    for c in cols:
-        d = (df.select(c).where(F.col(c).isNotNull()).distinct()
-               .agg(F.count(F.lit(1)).alias("distinct_count"))
-               .select(F.lit(c).alias("column_name"), "distinct_count"))
-        distinct = d if distinct is None else distinct.unionByName(d)
-    # Both sides have one row per column of the table.
-    return nulls.join(distinct, "column_name").select(
-        F.lit(table_name).alias("table_name"), "column_name", "row_count", "null_count",
-        "distinct_count")
+    return wide.select(F.lit(table_name).alias("table_name"), F.col("__rows").alias("row_count"),
+                       stacked).select("table_name", "column_name", "row_count",
+                                       "null_count", "distinct_count")
