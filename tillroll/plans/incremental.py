@@ -24,7 +24,7 @@ from tillroll.functions.expressions import run_timestamp
 from tillroll.plans.marts import DAILY_SUMMARY_COLUMNS, daily_measures
 from tillroll.plans.staging import stage_orders
 from tillroll.session import cut_lineage, release_scratch, scratch_mark
-from tillroll.sources.files import list_files
+from tillroll.sources.files import path_exists
 
 STAGED_STORE_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()),
@@ -84,7 +84,7 @@ def read_summary(spark: SparkSession, summary_root: str) -> DataFrame:
 
 
 def _stored_summary(spark: SparkSession, summary_root: str) -> DataFrame | None:
-    if list_files(spark, summary_root).limit(1).count() == 0:
+    if not path_exists(spark, summary_root):
         return None
     return spark.read.schema(SUMMARY_STORE_SCHEMA).parquet(summary_root)
 

@@ -18,7 +18,7 @@ from tillroll.plans.audits import ORDER_COLUMNS, merge_latest_orders
 from tillroll.plans.incremental import overwrite_partitions
 from tillroll.schemas import RAW_ORDERS
 from tillroll.session import cut_lineage, release_scratch, scratch_mark
-from tillroll.sources.files import list_files
+from tillroll.sources.files import path_exists
 
 RANGE_WIDTH = 1_000_000
 STORE_SCHEMA = T.StructType(RAW_ORDERS.fields + [T.StructField("order_range", T.LongType())])
@@ -45,7 +45,7 @@ def merge_load(spark: SparkSession, load: DataFrame, table_path: str,
                        range_width)
     touched = rows.select("order_range").distinct()
     current = None
-    if list_files(spark, table_path).limit(1).count() > 0:
+    if path_exists(spark, table_path):
         stored = spark.read.schema(STORE_SCHEMA).parquet(table_path)
         current = stored.join(touched, "order_range", "left_semi").select(*ORDER_COLUMNS)
     merged = _with_range(merge_latest_orders(current, rows.select(*ORDER_COLUMNS)), range_width)

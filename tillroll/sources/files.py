@@ -18,6 +18,13 @@ def _hadoop_path(spark: SparkSession, path: str):
     return jvm.org.apache.hadoop.fs.Path(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists (one filesystem call)."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = _hadoop_path(spark, path)
+    return bool(p.getFileSystem(conf).exists(p))
+
+
 def list_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
     """All files under ``root`` as (path, size); ``path`` is the qualified path
     as plain text (no percent-escapes), as ``binaryFile`` scans report it.
