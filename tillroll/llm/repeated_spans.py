@@ -262,8 +262,7 @@ def remove_repeated_spans(documents: DataFrame, length: int = 100, doc_id: str =
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
-    spark = documents.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = tb.hash_buckets(documents.sparkSession)
     texts = documents.select(F.coalesce(F.col(doc_id), F.lit(NO_ID)).cast("long").alias("doc"),
                              F.col(text).alias("text"))
     found = cut_lineage(texts.mapInArrow(_runs(length, buckets), "bucket int, records binary")

@@ -277,8 +277,7 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80,
     """
     if not 100 / CLASS_RATIO < percent <= 100:
         raise ValueError(f"percent must be above {100 / CLASS_RATIO:.0f} and at most 100")
-    spark = documents.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = tb.hash_buckets(documents.sparkSession)
     texts = documents.select(F.coalesce(F.col(doc_id), F.lit(NO_ID)).cast("long").alias("doc"),
                              F.col(text).alias("text"))
     sizes = cut_lineage(texts.mapInArrow(_sizes("text", shingle),

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 U64 = np.uint64
 SEED = 20240229
@@ -112,6 +113,15 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int
     return mix(out), left >= size
 
 
+def hash_buckets(spark: SparkSession) -> int:
+    """Groups to deal hashed records into: a few per shuffle partition.
+
+    A group is worked on as a whole by one Python worker, so it must be smaller
+    than what a shuffle partition may hold.
+    """
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def packed(records: np.ndarray, key: np.ndarray, buckets: int, column: str = "records"
            ) -> pa.RecordBatch:
     """One row per bucket with its records as bytes, for a cheap shuffle."""
@@ -130,7 +140,7 @@ def unpacked(table: pa.Table, dtype: np.dtype, column: str = "records") -> np.nd
     return np.frombuffer(b"".join(table[column].to_pylist()), dtype)
 
 
-def pieces(batches: Iterator[pa.RecordBatch], text: str, most: int = 8 << 20
+def pieces(batches: Iterator[pa.RecordBatch], text: str, most: int = 2 << 20
            ) -> Iterator[pa.RecordBatch]:
     """Cut batches at rows, so that a piece holds about ``most`` bytes of text."""
     for batch in batches:

@@ -24,7 +24,7 @@ from tillroll.llm.textblocks import pieces
 # leading space, and around white space.
 PRE_TOKENS = re.compile(rb" ?[^\x09-\x0d ]+|[\x09-\x0d ]+(?![^\x09-\x0d ])|[\x09-\x0d ]+")
 # Pre-tokens that a worker remembers; beyond that it starts anew.
-REMEMBERED = 1 << 20
+REMEMBERED = 600_000
 # Marks a pre-token whose split depends on its neighbours: the text is encoded whole.
 WHOLE = 1 << 50
 

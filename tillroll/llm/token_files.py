@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.textblocks import pieces
 
 # Words that a worker remembers; beyond that it starts anew.
-REMEMBERED = 1 << 20
+REMEMBERED = 600_000
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.create.index": "true",

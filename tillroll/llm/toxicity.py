@@ -33,7 +33,7 @@ PATTERNS = 5_000
 LEAST_DOCUMENTS = 3
 LEAST_DEVIATION = 5.0
 STEMS = range(5, 9)
-REMEMBERED = 1 << 20
+REMEMBERED = 600_000
 
 TOKENS = re.compile(r"[^\W_]+|[.,;:!?\n]")
 NEUTRAL, BREAK, NEGATION, REPORT, TARGET, FUTURE, THREAT, INSULT = range(8)
