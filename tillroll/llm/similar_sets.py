@@ -5,18 +5,17 @@ per group makes the document a point.  Two sets cannot share more shingles than
 the sum of the lesser counts of every group, so the points alone rule out most
 pairs; only the rest are compared shingle by shingle.
 
-Finding the points to compare works like descending a tree of boxes:
-
-1. *Size.*  Similar sets have similar sizes, so points are split by size class;
-   a set near the upper end of its class also enters the next one.
-2. *Cell.*  The groups are dealt into more bands than similar sets can have
-   differing shingles, so at least one band has equal counts.  Points with equal
-   counts in a band share a cell.
-3. *Leaf.*  Documents that share cells directly or through others form a family.
-   A family is compared in leaves of bounded size: the summed minima of short
-   count vectors give the candidates, which are then verified.  Documents that
-   are already connected are not compared again, so a family of thousands of
-   copies costs little more than one comparison each.
+In as many dimensions as this takes, boxes around points overlap too much to part
+a whole corpus.  So the index has two levels:
+
+1. *Families.*  Documents that share a cell of least shingles, directly or through
+   others, form a family.  A link is missed with a chance below 1e-10.
+2. *Boxes.*  In a family, points are packed into boxes by size, as in the leaves of
+   an R-tree.  The summed minima of a point and a box's greatest counts rule out
+   whole boxes, then those of two points rule out pairs, and the rest is verified.
+
+Documents that are already connected are not compared again, so a family of
+thousands of copies costs little more than one comparison each.
 """
 
 from __future__ import annotations
@@ -36,12 +35,15 @@ from tillroll.session import cut_lineage
 
 U64 = np.uint64
 NO_ID = -2**63
-CLASS_RATIO = 1.5
-# Groups per band: many, so that equal counts nearly always mean equal shingles.
-BAND_GROUPS = 1 << 16
-GROUP_VALUES = np.random.default_rng(7).integers(1, 2**63, BAND_GROUPS, dtype=U64)
+# Least shingles that make a cell, and the chance at most of missing a link.
+DEPTH = 3
+MISS = 1e-10
+# Pairs of numbers that permute the hashes, odd so that no two fall together.
+ORDERS = np.random.default_rng(7).integers(1, 2**63, 2 * DEPTH * 200, dtype=U64) | U64(1)
 # Groups of the short vectors whose summed minima bound the overlap in a leaf.
 LEAF_GROUPS = 256
+# Points per box.
+BOX = 64
 # Shingles that one side of a leaf holds: 32 MB of hashes.
 LEAF_SHINGLES = 4_000_000
 CELL = np.dtype([("cell", "u8"), ("doc", "i8")])
@@ -79,38 +81,24 @@ def _sizes(text: str, size: int):
 
 
 def set_cells(sets: np.ndarray, at: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """(cell, row) for every band of every set.
+    """(cell, row) of every non-empty set in every level of cells.
 
-    Sets of similarity s differ in at most (1 - s) / s times the lesser size, so
-    with one band more they have equal counts in at least one.
+    Per level, a set's cell is made of its least shingles under ``DEPTH`` orders.
+    Two sets of similarity s share it with a chance of s ** DEPTH, so the number
+    of levels follows from the chance of missing a link, ``MISS``.
     """
-    sizes = np.diff(at)
-    level = np.floor(np.log(np.maximum(sizes, 1)) / math.log(CLASS_RATIO) + 1e-9).astype(np.int64)
-    next_low = np.power(CLASS_RATIO, level + 1)
-    cells, rows = [], []
-    for step in (0, 1):
-        use = np.flatnonzero((sizes > 0) & ((step == 0) | (sizes >= similarity * next_low - 1e-6)))
-        if not len(use):
-            continue
-        top = np.power(CLASS_RATIO, level[use] + step + 1)
-        bands = np.floor((1 - similarity) / similarity * top + 1e-6).astype(np.int64) + 1
-        base = np.concatenate([[0], np.cumsum(bands)])
-        length = sizes[use]
-        owner = np.repeat(np.arange(len(use)), length)
-        inner = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-        shingle = sets[np.repeat(at[use], length) + inner]
-        band = (shingle % bands[owner].astype(U64)).astype(np.int64)
-        group = (tb.mix(shingle) >> U64(48)).astype(np.int64)
-        counts = np.zeros(base[-1], U64)
-        np.add.at(counts, base[owner] + band, GROUP_VALUES[group])
-        row = np.repeat(np.arange(len(use)), bands)
-        number = np.arange(base[-1]) - base[row]
-        tag = (level[use][row] + step) * (1 << 40) + number
-        cells.append(tb.mix(counts ^ tb.mix(tag.astype(U64))))
-        rows.append(use[row])
-    if not cells:
-        return np.zeros(0, U64), np.zeros(0, np.int64)
-    return np.concatenate(cells), np.concatenate(rows)
+    levels = math.ceil(math.log(MISS) / math.log(1 - similarity ** DEPTH)) if similarity < 1 else 1
+    use = np.flatnonzero(np.diff(at))
+    cells = np.empty((levels, len(use)), U64)
+    if len(use):
+        orders = iter(ORDERS)
+        for level in range(levels):
+            key = np.full(len(use), level, U64)
+            for _ in range(DEPTH):
+                least = np.minimum.reduceat((sets ^ next(orders)) * next(orders), at[:-1][use])
+                key = tb.mix(key * U64(tb.BASE) + least)
+            cells[level] = key
+    return cells.ravel(), np.tile(use, levels)
 
 
 def _cells(text: str, size: int, similarity: float, buckets: int):
@@ -190,18 +178,27 @@ def link_leaf(sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.ndar
     forest = Forest(len(sets))
     sizes = np.array([len(s) for s in sets])
     vectors = _vectors(sets)
+    by_size = np.argsort(sizes, kind="stable")
+    cuts = np.arange(0, len(sets), BOX)
+    box = np.empty(len(sets), np.int64)
+    box[by_size] = np.arange(len(sets)) // BOX
+    greatest = np.maximum.reduceat(vectors[by_size], cuts)
+    smallest = sizes[by_size][cuts]
+
+    def possible(i: int, most: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return 100 * most >= percent * (others + sizes[i] - most)
+
     crossed = len(np.unique(side)) > 1
     tree = forest.roots()
     for i in range(len(sets)):
         if (tree == tree[0]).all():
             break
-        others = i + 1 + np.flatnonzero(tree[i + 1:] != tree[i])
+        near = possible(i, np.minimum(greatest, vectors[i]).sum(1), smallest)
+        others = i + 1 + np.flatnonzero((tree[i + 1:] != tree[i]) & near[box[i + 1:]])
         if crossed:
             others = others[side[others] != side[i]]
-        total = sizes[others] + sizes[i]
-        most = np.minimum(vectors[others], vectors[i]).sum(1)
         found = False
-        for k in others[100 * most >= percent * (total - most)].tolist():
+        for k in others[possible(i, np.minimum(vectors[others], vectors[i]).sum(1), sizes[others])].tolist():
             union = len(np.union1d(sets[i], sets[k]))
             if 100 * (sizes[i] + sizes[k] - union) >= percent * union:
                 forest.join(i, k)
@@ -275,8 +272,8 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80,
     shorter than a shingle is one shingle.  Rows that share an id, null being an
     id of its own, count as linked.  Other columns are ignored.
     """
-    if not 100 / CLASS_RATIO < percent <= 100:
-        raise ValueError(f"percent must be above {100 / CLASS_RATIO:.0f} and at most 100")
+    if not 50 <= percent <= 100:
+        raise ValueError("percent must be from 50 to 100")
     buckets = tb.hash_buckets(documents.sparkSession)
     texts = documents.select(F.coalesce(F.col(doc_id), F.lit(NO_ID)).cast("long").alias("doc"),
                              F.col(text).alias("text"))
