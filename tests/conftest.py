@@ -23,6 +23,7 @@ def spark():
         "spark.checkpoint.dir": scratch + "/checkpoints",
         "spark.sql.warehouse.dir": scratch + "/warehouse",
         "spark.driver.memory": "6g",
+        "tillroll.run_ts": "2026-04-26T00:00:00",
     })
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -30,3 +30,8 @@ def test_daily_run_end_to_end(spark, sf0001, tmp_path):
     fact = spark.read.parquet(os.path.join(warehouse, "gold_fact_sales"))
     landed = {r.sales_id for r in fact.where(F.col("sales_id") >= 90000000).collect()}
     assert landed == {90000001, 90000002}
+
+    # A retry with the same clock replaces what the run landed before.
+    daily_run(spark, str(tmp_path / "drop"), str(tmp_path / "lake"), sf0001, warehouse, RUN_TS).collect()
+    again = spark.read.parquet(os.path.join(warehouse, "gold_fact_sales"))
+    assert again.where(F.col("sales_id") >= 90000000).count() == 2

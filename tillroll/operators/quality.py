@@ -32,10 +32,11 @@ def unique(df: DataFrame, column: str, count_name: str = "row_count") -> DataFra
 def relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` matches no ``parent.field``.
 
-    The parent keys are de-duplicated (an aggregate) before the anti-join, so
-    a parent key repeated many times does not inflate the join.
+    An anti-join keeps each child row once however often the parent key occurs.
+    The keys are not de-duplicated first: that would fix the join's partitions,
+    and a hot child key could no longer be split.
     """
-    keys = parent.where(F.col(field).isNotNull()).select(F.col(field).alias("__parent_key")).distinct()
+    keys = parent.where(F.col(field).isNotNull()).select(F.col(field).alias("__parent_key"))
     return (child.where(F.col(column).isNotNull())
                  .join(keys, F.col(column) == F.col("__parent_key"), "left_anti"))
 

@@ -113,4 +113,4 @@ def with_rank(df: DataFrame, order_by: list[str], tie_break: list[str],
         cond = eq if cond is None else cond & eq
     joined = numbered.join(firsts, cond, "inner")
     return joined.select(*df.columns,
-                         F.col("__first").cast("int").alias(name))
+                         F.col("__first").alias(name))

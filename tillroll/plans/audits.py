@@ -58,14 +58,16 @@ def order_corrections_audit(raw_orders: DataFrame) -> DataFrame:
     rows = raw_orders.where(F.col("order_id").isNotNull())
     first = F.min(F.struct("_ingested_at", F.col("amount").isNotNull().alias("h"), "amount"))
     last = F.max(F.struct("_ingested_at", F.col("amount").isNotNull().alias("h"), "amount"))
-    grouped = aggregate_with_distinct(
-        rows, ["order_id"],
-        [F.max(F.col("amount").isNull()).cast("int").alias("__null_amount"),
-         F.min("_ingested_at").alias("first_ingested_at"),
-         F.max("_ingested_at").alias("last_ingested_at"),
-         first.alias("__first"), last.alias("__last")],
-        {"__amounts": "amount", "loads": "_ingested_at"})
-    return (grouped.where(F.col("__amounts") + F.col("__null_amount") >= 2)
+    grouped = rows.groupBy("order_id").agg(
+        F.min("amount").alias("__least"), F.max("amount").alias("__greatest"),
+        F.max(F.col("amount").isNull()).alias("__null_amount"),
+        F.size(F.collect_set("_ingested_at")).cast("bigint").alias("loads"),
+        F.min("_ingested_at").alias("first_ingested_at"),
+        F.max("_ingested_at").alias("last_ingested_at"),
+        first.alias("__first"), last.alias("__last"))
+    # Two amounts differ, or one is missing beside another.
+    return (grouped.where((F.col("__least") < F.col("__greatest"))
+                          | (F.col("__null_amount") & F.col("__least").isNotNull()))
             .select("order_id", "loads", "first_ingested_at", "last_ingested_at",
                     F.col("__first.amount").alias("first_amount"),
                     F.col("__last.amount").alias("last_amount")))
@@ -87,7 +89,7 @@ def customer_dedup_losses(raw_customers: DataFrame, customers: DataFrame,
 
 def unattributed_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per day, staged revenue whose customer is not a kept customer id."""
-    kept = customers.select(F.col("id").alias("customer_id")).distinct()
+    kept = customers.select(F.col("id").alias("customer_id"))
     lost = orders.join(kept, "customer_id", "left_anti")
     return lost.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("order_rows"),
@@ -111,7 +113,7 @@ def order_reasons(raw_orders: DataFrame, raw_customers: DataFrame,
     known = (raw_customers.where(F.col("customer_id").isNotNull())
                           .select(F.col("customer_id").alias("__cust_id")).distinct()
                           .withColumn("__known", F.lit(True)))
-    rows = rows.join(known, rows["customer_id"] == known["__cust_id"], "left")
+    rows = rows.join(known, rows["customer_id"].eqNullSafe(known["__cust_id"]), "left")
     rules = [
         (F.col("order_id").isNull(), REASON_NULL_ORDER_ID),
         (F.col("customer_id").isNull(), REASON_NULL_CUSTOMER_ID),

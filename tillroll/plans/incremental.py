@@ -117,11 +117,22 @@ def recompute_dates(spark: SparkSession, touched: DataFrame, staged_root: str,
         release_scratch(spark, mark)
 
 
+def load_fingerprint(raw_load: DataFrame) -> str:
+    """A name for a load that depends on its rows, not on their order."""
+    rows, total = raw_load.agg(
+        F.count("*"), F.sum(F.xxhash64(*raw_load.columns).cast("decimal(20,0)"))).first()
+    return f"{rows}-{int(total or 0) % 2**64:016x}"
+
+
 def upsert_daily_summary(spark: SparkSession, raw_load: DataFrame, staged_root: str,
                          summary_root: str, run_ts: datetime,
                          load_id: str | None = None) -> DataFrame:
-    """Apply one load of raw orders; return the stored summary."""
-    load_id = load_id or f"{run_ts:%Y%m%dT%H%M%S}"
+    """Apply one load of raw orders; return the stored summary.
+
+    ``load_id`` names the load, by default after its rows: the same load applied
+    again replaces itself, and another load at the same clock adds to it.
+    """
+    load_id = load_id or load_fingerprint(raw_load)
     staged = stage_orders(raw_load)
     store_staged(staged, staged_root, load_id)
     touched = read_staged(spark, staged_root).where(F.col("load_id") == load_id)

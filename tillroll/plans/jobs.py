@@ -38,7 +38,7 @@ class Run:
     @property
     def run_ts(self) -> datetime:
         if self._run_ts is None:
-            self._run_ts = default_run_ts(self.spark, self.staged.orders)
+            self._run_ts = default_run_ts(self.spark)
         return self._run_ts
 
     @property

@@ -10,10 +10,9 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.plans import marts, staging
 from tillroll.session import cut_lineage, release_scratch, scratch_mark, warehouse_dir
@@ -56,20 +55,13 @@ def stage(raw: RawTables, publish: bool = False) -> Staged:
     return s
 
 
-def default_run_ts(spark: SparkSession, orders: DataFrame) -> datetime:
-    """The run clock when none is given.
+def default_run_ts(spark: SparkSession) -> datetime:
+    """The run clock when none is given: ``tillroll.run_ts`` (ISO text), else now.
 
-    ``tillroll.run_ts`` (ISO text) when the scheduler sets it; otherwise the
-    start of the day after the newest order date, so that rebuilding the same
-    data always gives the same tables.
+    It never comes from the data, or a feed that has stopped would look fresh.
     """
     conf = spark.conf.get("tillroll.run_ts", None)
-    if conf:
-        return datetime.fromisoformat(conf)
-    newest = orders.agg(F.max("order_date")).first()[0]
-    if newest is None:
-        return datetime.combine(datetime.now().date(), datetime.min.time())
-    return datetime.combine(newest + timedelta(days=1), datetime.min.time())
+    return datetime.fromisoformat(conf) if conf else datetime.now().replace(microsecond=0)
 
 
 def mart_frames(staged: Staged, run_ts: datetime) -> dict:
@@ -115,7 +107,7 @@ def refresh(spark: SparkSession, raw: RawTables, root: str, run_ts: datetime | N
     selected are not written.
     """
     staged = stage(raw, publish=True)
-    run_ts = run_ts or default_run_ts(spark, staged.orders)
+    run_ts = run_ts or default_run_ts(spark)
     builders = mart_frames(staged, run_ts)
     wanted = [m for m in MART_TAGS if tags is None or tags in MART_TAGS[m]]
     counts = []

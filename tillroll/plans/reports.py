@@ -160,7 +160,7 @@ def customer_cohorts(customers: DataFrame, orders: DataFrame) -> DataFrame:
     Orders are reduced to distinct (customer, month) pairs before anything
     else, so a customer's volume never matters, only their active months.
     """
-    kept = customers.select(F.col("id").alias("customer_id")).distinct()
+    kept = customers.select(F.col("id").alias("customer_id"))
     months = (orders.join(kept, "customer_id", "left_semi")
                     .select("customer_id", F.trunc("order_date", "month").alias("active_month"))
                     .distinct())
@@ -339,7 +339,7 @@ def customer_reactivations(customers: DataFrame, orders: DataFrame,
     wholesale account's dates spread over many tasks (a ``lag`` window would
     put them all in one).
     """
-    kept = customers.select(F.col("id").alias("customer_id")).distinct()
+    kept = customers.select(F.col("id").alias("customer_id"))
     days = (orders.join(kept, "customer_id", "left_semi")
                   .select("customer_id", "order_date").distinct())
     numbered = with_group_row_number(days, ["customer_id"], ["order_date"], "n")

@@ -340,14 +340,15 @@ def land_listing(spark: SparkSession, listing: DataFrame, lake_root: str, run_ts
 
 def land_drop(spark: SparkSession, drop_root: str, lake_root: str, run_ts: datetime,
               prefix: str = "raw/", folder_pattern: str = DATE_FOLDER_PATTERN,
-              add_metadata: bool = True) -> DataFrame:
+              add_metadata: bool = True, batch_id: int | None = None) -> DataFrame:
     """Land every CSV and JSON file directly inside folders matching
     ``folder_pattern`` (relative to ``drop_root``) and return the manifest.
+    With ``batch_id``, landing the same batch again replaces it.
 
     The manifest is also written to ``{lake_root}/manifest``.
     """
     listing = drop_listing(spark, drop_root).where(F.col("folder").rlike(folder_pattern))
-    manifest = land_listing(spark, listing, lake_root, run_ts, prefix, add_metadata)
+    manifest = land_listing(spark, listing, lake_root, run_ts, prefix, add_metadata, batch_id)
     path = f"{lake_root.rstrip('/')}/manifest/run={run_ts:%Y%m%dT%H%M%S}"
     manifest.write.mode("overwrite").parquet(path)
     return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
