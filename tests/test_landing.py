@@ -172,3 +172,14 @@ def test_landing_key(spark):
     assert got == ["raw/year=2026/month=04/day=06/a b_130509.CSV",
                    "raw/year=2026/month=04/day=06/noext_130509",
                    "raw/year=2026/month=04/day=06/x.tar_130509.gz"]
+
+
+def test_json_with_trailing_text_fails(spark, tmp_path):
+    # Made-up documents, two of them damaged.
+    texts = {"object": '{"a": 1}', "array": '[{"a": 1}, {"a": 2}]\n', "bracket": '{"a": 1}] trailing junk',
+             "cut": '[{"a": 1}, {"a"'}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.json").write_text(text, encoding="utf-8")
+    found = landing.json_documents(spark, [str(tmp_path / f"{n}.json") for n in texts]).collect()
+    assert {r.path.rsplit("/", 1)[1][:-5]: (r.json_ok, r.records) for r in found} == {
+        "object": (True, 1), "array": (True, 2), "bracket": (False, None), "cut": (False, None)}

@@ -71,7 +71,10 @@ def json_documents(spark: SparkSession, paths: list[str],
     docs = spark.read.format("binaryFile").load(paths).select(
         "path", F.decode("content", "UTF-8").alias("text"))
     doc = F.try_parse_json(F.col("text"))
-    single = F.json_array_length(F.concat(F.lit("["), F.col("text"), F.lit("]"))) == 1
+    one = F.json_array_length(F.concat(F.lit("["), F.col("text"), F.lit("]"))) == 1
+    # A member placed after the text is only found if nothing trails the value.
+    whole = F.get_json_object(F.concat(F.lit('{"d":'), F.col("text"), F.lit(',"z":1}')), "$.z") == "1"
+    single = one & whole
     kind = F.schema_of_variant(doc)
     as_array = F.when(kind.startswith("ARRAY"), F.variant_get(doc, "$", "array<variant>"))
     if unwrap_records:

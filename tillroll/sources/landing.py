@@ -164,7 +164,9 @@ def json_documents(spark: SparkSession, paths: list[str]) -> DataFrame:
     content = spark.read.format("binaryFile").load(paths).select("path", text.alias("text"))
     trimmed = F.trim(F.col("text"))
     one_value = F.json_array_length(F.concat(F.lit("["), F.col("text"), F.lit("]"))) == 1
-    is_doc = F.substring(trimmed, 1, 1).isin("{", "[")
+    # A member placed after the text is only found if nothing trails the value.
+    whole = F.get_json_object(F.concat(F.lit('{"d":'), F.col("text"), F.lit(',"z":1}')), "$.z") == "1"
+    is_doc = whole & F.substring(trimmed, 1, 1).isin("{", "[")
     json_ok = F.coalesce(one_value & is_doc, F.lit(False))
     n_records = F.when(F.substring(trimmed, 1, 1) == "[", F.json_array_length(trimmed)) \
                  .otherwise(F.lit(1))
