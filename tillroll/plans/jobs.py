@@ -160,6 +160,11 @@ def monthly_category_sales_job(spark, source_dir):
     return reports.monthly_category_sales(Run(spark, source_dir).fact_rows())
 
 
+def category_revenue_growth_job(spark, source_dir):
+    """Revenue growth per product category from one month to the next."""
+    return reports.category_revenue_growth(monthly_category_sales_job(spark, source_dir))
+
+
 def category_profit_job(spark, source_dir):
     """Revenue and implied profit per product category."""
     return reports.category_profit(Run(spark, source_dir).metrics())

@@ -364,3 +364,18 @@ def basket_size_distribution(orders: DataFrame) -> DataFrame:
     return counts.join(totals, "order_month").select(
         "order_month", "quantity", "order_rows",
         (F.col("order_rows") / F.col("__total")).alias("share"))
+
+
+def category_revenue_growth(monthly: DataFrame) -> DataFrame:
+    """Monthly category revenue beside the month before, and the growth ratio.
+
+    A month without sales leaves the next one without a previous revenue.  The
+    input has one row per category and month, so each window is short.
+    """
+    month = F.col("sales_year") * 12 + F.col("sales_month")
+    before = Window.partitionBy("category").orderBy(month)
+    previous = F.when(F.lag(month).over(before) == month - 1, F.lag("revenue").over(before))
+    change = (F.col("revenue") - F.col("previous_revenue")).cast("double")
+    return (monthly.withColumn("previous_revenue", previous)
+                   .select("sales_year", "sales_month", "category", "revenue", "previous_revenue",
+                           F.try_divide(change, F.col("previous_revenue").cast("double")).alias("growth")))
