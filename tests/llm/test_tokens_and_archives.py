@@ -31,7 +31,7 @@ def test_counts_equal_whole_text_encoding(table, odd_texts):
 def test_token_files_round_trip(spark, table, odd_texts, scratch_dir):
     path = tokenizer("word_bpe_49k.json")
     whole = Tokenizer.from_file(path)
-    rows = list(enumerate(odd_texts))
+    rows = list(enumerate(odd_texts + ["It's. 'a'. don't! <|endoftext|> ab<|endoftext|> \u0130x. \u0391\u03a3. e\u0301. (hi) a--b-- 9."]))
     write_token_files(table(rows), scratch_dir + "/ids", path, 1)
     found = {r.doc_id: tuple(r)[1:] for r in token_checksums(read_token_files(spark, scratch_dir + "/ids")).collect()}
     start = 0

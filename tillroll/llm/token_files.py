@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.textblocks import pieces
 
-# Words that a worker remembers; beyond that it starts anew.
+# Words, and parts of words, that a worker remembers; beyond that it starts anew.
 REMEMBERED = 600_000
+# Punctuation that the tokenizer parts from letters before it.
+MARKS = ".,;:!?$%&*#|<>()[]{}\"-"
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.create.index": "true",
@@ -34,7 +36,9 @@ ORC_OPTIONS = {
 class WordIds:
     """Token ids of words, each distinct one encoded once.
 
-    For tokenizers that drop white space and never merge across it.
+    For tokenizers that lower-case, drop white space, and merge neither across it
+    nor between letters and punctuation.  So a word of letters with marks behind
+    it is put together from those two parts, which recur far more often.
     """
 
     def __init__(self, path: str):
@@ -45,18 +49,40 @@ class WordIds:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[bytes], end: int) -> list[bytes]:
         """Each text's ids and the end id, as little-endian 32-bit integers."""
         words = [t.split() for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, array("I", c.ids).tobytes()) for w, c in zip(new, coded))
+        self._learn(set().union(*words).difference(self.known))
         last = array("I", [end]).tobytes()
         return [b"".join(map(self.known.__getitem__, w)) + last for w in words]
 
+    def _learn(self, words: set[bytes]) -> None:
+        """Add the ids of new words."""
+        if len(self.parts) > REMEMBERED:
+            self.parts = {"": b""}
+        cut = [split_marks(w.decode()) for w in words]
+        new = {part for pair in cut for part in pair}.difference(self.parts)
+        # Lower-case a-z needs no normalizing or splitting, only the merges.
+        plain = {p for p in new if p.isascii() and p.isalpha() and p.islower()}
+        merge = self.tokenizer.model.tokenize
+        self.parts.update((p, array("I", [t.id for t in merge(p)]).tobytes()) for p in plain)
+        rest = list(new - plain)
+        coded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        self.parts.update((p, array("I", c.ids).tobytes()) for p, c in zip(rest, coded))
+        self.known.update((w, self.parts[a] + self.parts[b]) for w, (a, b) in zip(words, cut))
+
+
+def split_marks(word: str) -> tuple[str, str]:
+    """A word of letters and the marks behind it; any other word stays whole."""
+    letters = word.rstrip(MARKS)
+    if not letters.isalpha():
+        return word, ""
+    return (letters.lower() if letters.isascii() else letters), word[len(letters):]
+
 
 _ENCODERS: dict[str, WordIds] = {}
 
