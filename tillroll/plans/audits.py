@@ -3,7 +3,7 @@ losses, quarantine and the order merge."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.aggregate import aggregate_with_distinct
@@ -73,6 +73,27 @@ def order_corrections_audit(raw_orders: DataFrame) -> DataFrame:
                     F.col("__last.amount").alias("last_amount")))
 
 
+def product_return_candidates(raw_orders: DataFrame, days: int = 7) -> DataFrame:
+    """Per product, orders re-sent with a lower amount soon after their first load.
+
+    A first load's least amount is compared with the least one loaded up to
+    ``days`` later.  A missing amount makes no candidate.
+    """
+    order = Window.partitionBy("order_id", "product_id")
+    rows = raw_orders.where(F.col("order_id").isNotNull()).select(
+        "order_id", "product_id", "amount", "_ingested_at",
+        F.min("_ingested_at").over(order).alias("first_load"))
+    first = F.col("_ingested_at") == F.col("first_load")
+    soon = F.col("_ingested_at") <= F.col("first_load") + F.expr(f"interval {int(days) * 24} hours")
+    amounts = rows.groupBy("order_id", "product_id").agg(
+        F.min(F.when(first, F.col("amount"))).alias("first"),
+        F.min(F.when(~first & soon, F.col("amount"))).alias("resent"))
+    return (amounts.where(F.col("resent") < F.col("first")).groupBy("product_id")
+                   .agg(F.count("*").alias("candidate_orders"), F.sum("first").alias("first_amount"),
+                        F.sum("resent").alias("resent_amount"))
+                   .withColumn("reduction", F.col("first_amount") - F.col("resent_amount")))
+
+
 def customer_dedup_losses(raw_customers: DataFrame, customers: DataFrame,
                           orders: DataFrame) -> DataFrame:
     """Raw (customer_id, email) pairs dropped by dedup, their survivor, and

@@ -341,6 +341,17 @@ def order_corrections_audit_job(spark, source_dir):
     return audits.order_corrections_audit(Run(spark, source_dir).raw.orders)
 
 
+def product_return_candidates_job(spark, source_dir):
+    """Orders per product re-sent with a lower amount within a week, which may be returns."""
+    return audits.product_return_candidates(Run(spark, source_dir).raw.orders)
+
+
+def point_in_time_sales_job(spark, source_dir):
+    """Sales with the product attributes that were valid on the order date."""
+    run = Run(spark, source_dir)
+    return reports.point_in_time_sales(run.staged.orders, run.raw.products)
+
+
 # Quality checks --------------------------------------------------------------------------
 
 def null_order_ids_job(spark, source_dir):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import date_spine
-from tillroll.functions.expressions import as_of_literal, mean, surrogate_key
+from tillroll.functions.expressions import as_of_literal, mean, profit, surrogate_key
 from tillroll.operators.aggregate import aggregate_with_distinct
 from tillroll.operators.dedup import latest_per_key
 from tillroll.operators.sequence import with_group_row_number, with_rank
@@ -379,3 +379,28 @@ def category_revenue_growth(monthly: DataFrame) -> DataFrame:
     return (monthly.withColumn("previous_revenue", previous)
                    .select("sales_year", "sales_month", "category", "revenue", "previous_revenue",
                            F.try_divide(change, F.col("previous_revenue").cast("double")).alias("growth")))
+
+
+def point_in_time_sales(orders: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """Staged orders with the product attributes that were valid on the order date.
+
+    Of a product's versions an order takes the latest one loaded by the end of its
+    day, or the earliest when none was.  Versions with a negative price are left
+    out.  The days of a product's versions do not overlap, so no order is repeated.
+    """
+    versions = (raw_products.where("price is null or price >= 0")
+                            .dropDuplicates(["product_id", "_ingested_at"]))
+    by_load = Window.partitionBy("product_id").orderBy("_ingested_at")
+    loaded_on = F.to_date("_ingested_at")
+    versions = versions.select(
+        "product_id", "product_name", "category", "price", "cost",
+        F.col("_ingested_at").alias("version_loaded_at"),
+        F.when(F.row_number().over(by_load) > 1, loaded_on).alias("valid_from"),
+        F.lead(loaded_on).over(by_load).alias("valid_to")).alias("v")
+    o = orders.alias("o")
+    valid = ((F.col("o.product_id") == F.col("v.product_id"))
+             & (F.col("valid_from").isNull() | (F.col("order_date") >= F.col("valid_from")))
+             & (F.col("valid_to").isNull() | (F.col("order_date") < F.col("valid_to"))))
+    return o.join(versions, valid, "left").select(
+        "order_id", "customer_id", "o.product_id", "order_date", "final_amount", "quantity",
+        "product_name", "category", "price", "cost", profit().alias("profit"), "version_loaded_at")
