@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.collocations import mine_collocations
 from tillroll.llm.cross_entropy import score_cross_entropy
+from tillroll.llm.merge_pieces import decode_pieces, encode_pieces
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.quality_ratio import judge_quality
 from tillroll.llm.repeated_spans import remove_repeated_spans
@@ -116,3 +118,17 @@ def tokens_of(spark: SparkSession, documents: DataFrame) -> DataFrame:
     path = fresh_path(spark, "tokens")
     write_token_files(documents, path, _tokenizer("word_bpe_49k.json"), END_ID)
     return token_checksums(read_token_files(spark, path))
+
+
+def encode_pieces_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text they decode to."""
+    model = _tokenizer("piece_bpe_32k.model")
+    coded = decode_pieces(encode_pieces(_table(spark, source_dir, "documents"), model), model)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def mine_collocations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases that hold together most in each language."""
+    return mine_collocations(_table(spark, source_dir, "documents"))
