@@ -7,6 +7,8 @@ zero-byte files, which Spark's scans skip silently.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,18 @@ def list_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFr
     return spark.createDataFrame(rows, LISTING_SCHEMA)
 
 
+def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern."""
+    path = _hadoop_path(spark, pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
+
+
+def escaped(path: str) -> str:
+    """A path whose own brackets, stars and the like are not taken for a pattern."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` fully qualified, as plain text, the form the listing uses."""
     conf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.sources.files import base_name, decoded_path, qualified
-from tillroll.sources.landing import (MANIFEST_SCHEMA, drop_listing, file_suffix,
-                                      inspect_files, iso_text, land_listing, parse_csv_files)
+from tillroll.sources.csv_records import field, read_records
+from tillroll.sources.files import base_name, decoded_path, escaped, qualified
+from tillroll.sources.landing import (MANIFEST_SCHEMA, drop_listing, file_suffix, iso_text,
+                                      land_listing)
 from tillroll.functions.expressions import run_timestamp
 from tillroll.functions.parsing import typed
 
@@ -34,30 +35,18 @@ def read_csv(spark: SparkSession, paths: list[str], schema: T.StructType | None
              ) -> DataFrame:
     """Records of CSV files, columns matched by header name.
 
-    Files are grouped by header and read once per group; groups with other
-    column sets are unioned by name (missing columns are NULL).  Without a
-    schema every field is text as written; with one, NULL spellings become
-    NULL and text is cast to the declared types.  ``_source_file`` names the
-    file of each record.
+    Without a schema every field is text as written, and a column that a file lacks
+    is NULL; with one, NULL spellings become NULL and text is cast to the declared
+    types.  ``_source_file`` names the file of each record.
     """
-    full = [qualified(spark, p) for p in paths]
-    listing = spark.createDataFrame(
-        [(p, 1, p, "", p.rsplit("/", 1)[-1], "csv") for p in full],
-        "path string, size bigint, file_path string, folder string, file_name string, "
-        "format string")
-    files = inspect_files(spark, listing)
-    groups = parse_csv_files(spark, files)
-    out = None
-    for df in groups.values():
-        part = df.withColumn("_source_file", base_name(F.col("__path"))).drop("__path")
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    if out is None:
-        return spark.createDataFrame([], schema or "_source_file string")
+    records, headers = read_records(spark, [escaped(p) for p in paths], glob=None)
     if schema is not None:
-        out = out.select(*[typed(F.col(f.name), f.dataType).alias(f.name)
-                           if f.name in out.columns else F.lit(None).cast(f.dataType).alias(f.name)
-                           for f in schema.fields], "_source_file")
-    return out
+        columns = [typed(field(f.name), f.dataType).alias(f.name) for f in schema.fields]
+    else:  # one row per distinct name
+        names = headers.select(F.posexplode("columns").alias("at", "name")).groupBy("name").agg(F.min("at").alias("at"))
+        columns = [field(r.name).alias(r.name) for r in names.orderBy("at", "name").collect()
+                   if r.name != "_source_file"]
+    return records.select(*columns, base_name(F.col("path")).alias("_source_file"))
 
 
 def json_documents(spark: SparkSession, paths: list[str],
@@ -140,20 +129,8 @@ def ingest_directory(spark: SparkSession, path: str, lake_root: str, run_ts: dat
         rows = [r for r in rows if r.format is not None]
     if not rows:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    supported = spark.createDataFrame([r for r in rows if r.format is not None], listing.schema)
-    manifest = land_listing(spark, supported, lake_root, run_ts, add_metadata=add_metadata) \
-        if any(r.format for r in rows) else spark.createDataFrame([], MANIFEST_SCHEMA)
-    others = [(r.file_path, False, None, None, None, run_ts,
-               f"unsupported file type: {file_suffix_text(r.file_name)}")
-              for r in rows if r.format is None]
-    if others:
-        manifest = manifest.unionByName(spark.createDataFrame(others, MANIFEST_SCHEMA))
-    return manifest
-
-
-def file_suffix_text(name: str) -> str:
-    dot = name.rfind(".")
-    return name[dot:] if dot >= 0 else ""
+    return land_listing(spark, spark.createDataFrame(rows, listing.schema), [r.path for r in rows if r.size],
+                        lake_root, run_ts, add_metadata=add_metadata, by_suffix=False)
 
 
 def ingest(spark: SparkSession, path: str, lake_root: str, run_ts: datetime,
@@ -173,12 +150,8 @@ def ingest(spark: SparkSession, path: str, lake_root: str, run_ts: datetime,
     listing = _listing_for(spark, spark.createDataFrame(
         [(full, size, name, "", name)],
         "path string, size bigint, file_path string, folder string, file_name string"))
-    row = listing.first()
-    if row.format is None:
-        return spark.createDataFrame(
-            [(name, False, None, None, None, run_ts,
-              f"unsupported file type: {file_suffix_text(name)}")], MANIFEST_SCHEMA)
-    return land_listing(spark, listing, lake_root, run_ts, add_metadata=add_metadata)
+    return land_listing(spark, listing, [full] if size else [], lake_root, run_ts,
+                        add_metadata=add_metadata, by_suffix=False)
 
 
 def batch_summary(manifest: DataFrame) -> DataFrame:

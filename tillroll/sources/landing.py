@@ -3,42 +3,43 @@
 For one run clock the job lists the drop, tries every ``.csv`` and ``.json``
 file (suffix compared lower-cased) in the selected folders, and:
 
-* parses CSVs with the standard quoting rules (quoted commas, doubled quotes
-  and embedded newlines stay inside a field, blank lines are skipped), groups
-  files by header so columns are matched by name, never by position, adds the
-  lineage columns ``_ingested_at`` and ``_source_file`` and appends the
-  records as CSV under ``year=/month=/day=`` folders of the run date, one
-  dataset folder per distinct column set;
+* reads CSV records by position (:mod:`tillroll.sources.csv_records`), names the
+  fields by the file's own header, adds the lineage columns ``_ingested_at`` and
+  ``_source_file`` (replacing any of that name) and appends the records as CSV
+  under ``year=/month=/day=`` folders of the run date, one dataset folder per
+  distinct column set; fields beyond a file's header go to the table ``surplus``;
 * checks that a JSON file's whole text is one object or one array, and lands
   it as one envelope line ``{_ingested_at, _source_file, _record_count,
-  records}`` in JSON Lines;
+  records}`` in JSON Lines, or record by record when lineage is off;
 * returns a manifest with one receipt per file tried: a failing file (empty,
   header-less, truncated or multi-value JSON) gets a failure receipt and never
   stops the others.
 
 Field text is kept as it was; typing happens when landed data is read back
 (:mod:`tillroll.sources.readback`).  Parsing is done by Spark's CSV reader and
-JSON functions on the executors; only per-file metadata (header line, sizes,
-counts) reaches the driver.
+JSON functions on the executors, and the manifest is a join of their findings;
+the driver sees the listing and one row per distinct column set.
 """
 
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.session import cut_lineage, release_scratch, scratch_mark
-from tillroll.sources.files import (base_name, decoded_path, list_files, parent_folder,
+from tillroll.functions.expressions import run_timestamp
+from tillroll.session import cut_lineage, fresh_path, release_scratch, scratch_mark
+from tillroll.sources.csv_records import CSV_GLOB, field, read_records
+from tillroll.sources.files import (base_name, escaped, list_files, matching_folders, parent_folder,
                                     qualified, relative_path)
 
 SUPPORTED_FORMATS = {".csv": "csv", ".json": "json"}
 DATE_FOLDER_PATTERN = r"^inbox/[^/]+$"
 LINEAGE_COLUMNS = ["_ingested_at", "_source_file"]
+JSON_GLOB = "*.[jJ][sS][oO][nN]"
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType()),
@@ -100,11 +101,6 @@ def landed_columns(columns) -> tuple:
     return tuple(sorted(columns))
 
 
-def run_partition_values(run_ts: datetime) -> dict[str, Column]:
-    return {"year": F.lit(f"{run_ts:%Y}"), "month": F.lit(f"{run_ts:%m}"),
-            "day": F.lit(f"{run_ts:%d}")}
-
-
 def drop_listing(spark: SparkSession, drop_root: str) -> DataFrame:
     """Every file of the drop with its relative path, folder, name and format."""
     root_uri = qualified(spark, drop_root)
@@ -117,227 +113,172 @@ def drop_listing(spark: SparkSession, drop_root: str) -> DataFrame:
                                for s, f in SUPPORTED_FORMATS.items()]))
 
 
-@dataclass
-class Inspected:
-    """Per-file facts gathered on the executors and returned to the driver."""
-    path: str
-    file_path: str
-    file_name: str
-    format: str | None
-    size: int
-    header: list[str] | None
-    json_ok: bool
-    records: int | None
-
-
-def _header_columns(header_line: Column) -> Column:
-    stripped = F.regexp_replace(header_line, r"^\x{FEFF}", "")
-    cols = F.split(stripped, ",")
-    return F.transform(cols, lambda c: F.regexp_replace(c, r'^"(.*)"$', "$1"))
-
-
-def csv_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``(path, header)``: the first non-blank line of each CSV file, split into names.
-
-    Read as lines, so no file is ever held whole in memory; only lines of
-    each file's first split are kept, and the first one is picked by its
-    position in the scan (``monotonically_increasing_id`` rises within a
-    split).
-    """
-    lines = spark.read.text(paths).select(
-        decoded_path(F.col("_metadata.file_path")).alias("path"),
-        F.col("_metadata.file_block_start").alias("block"), "value",
-        F.monotonically_increasing_id().alias("pos"))
-    firsts = (lines.where((F.col("block") == 0) & (F.trim("value") != ""))
-                   .groupBy("path").agg(F.min_by("value", "pos").alias("line")))
-    return firsts.select("path", _header_columns(F.col("line")).alias("header"))
-
-
-def json_documents(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``(path, json_ok, records)`` for JSON files read as whole documents.
+def json_documents(spark: SparkSession, source: list[str], glob: str | None = JSON_GLOB) -> DataFrame:
+    """``path``, ``text``, ``json_ok`` and ``records`` of JSON files read as whole documents.
 
     JSON passes when its text, wrapped in brackets, is an array of exactly
     one value that is an object or array: newline-delimited and truncated
     JSON fail.
     """
-    text = F.decode(F.col("content"), "UTF-8")
-    content = spark.read.format("binaryFile").load(paths).select("path", text.alias("text"))
-    trimmed = F.trim(F.col("text"))
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    content = (reader.option("pathGlobFilter", glob) if glob else reader).load(source).select(
+        "path", F.trim(F.decode(F.col("content"), "UTF-8")).alias("text"))
+    is_array = F.substring("text", 1, 1) == "["
     one_value = F.json_array_length(F.concat(F.lit("["), F.col("text"), F.lit("]"))) == 1
     # A member placed after the text is only found if nothing trails the value.
     whole = F.get_json_object(F.concat(F.lit('{"d":'), F.col("text"), F.lit(',"z":1}')), "$.z") == "1"
-    is_doc = whole & F.substring(trimmed, 1, 1).isin("{", "[")
-    json_ok = F.coalesce(one_value & is_doc, F.lit(False))
-    n_records = F.when(F.substring(trimmed, 1, 1) == "[", F.json_array_length(trimmed)) \
-                 .otherwise(F.lit(1))
-    return content.select("path", json_ok.alias("json_ok"),
-                          F.when(json_ok, n_records).alias("records"))
-
-
-def inspect_files(spark: SparkSession, listing: DataFrame) -> list[Inspected]:
-    """Read CSV headers and validate JSON files, in parallel.
-
-    Only one small row per file comes back to the driver.
-    """
-    rows = listing.where(F.col("format").isNotNull()).collect()
-    csv_paths = [r.path for r in rows if r.size > 0 and r.format == "csv"]
-    json_paths = [r.path for r in rows if r.size > 0 and r.format == "json"]
-    headers = {}
-    if csv_paths:
-        headers = {r.path: list(r.header) for r in csv_headers(spark, csv_paths).collect()}
-    docs = {}
-    if json_paths:
-        docs = {r.path: r for r in json_documents(spark, json_paths).collect()}
-    out = []
-    for r in rows:
-        doc = docs.get(r.path)
-        out.append(Inspected(path=r.path, file_path=r.file_path, file_name=r.file_name,
-                             format=r.format, size=r.size, header=headers.get(r.path),
-                             json_ok=bool(doc.json_ok) if doc is not None else False,
-                             records=doc.records if doc is not None else None))
-    return out
-
-
-def parse_csv_files(spark: SparkSession, files: list[Inspected]) -> dict[tuple, DataFrame]:
-    """CSV records of files with a header, grouped by column set.
-
-    Files are read once per distinct header (so each read's schema names
-    match its header exactly) and unioned by name into their column set,
-    in the order :func:`landed_columns` gives.
-    Every column is text; ``__path`` carries the source file's URI.
-    """
-    by_header: dict[tuple, list[str]] = {}
-    for f in files:
-        if f.format == "csv" and f.header:
-            by_header.setdefault(tuple(f.header), []).append(f.path)
-    groups: dict[tuple, DataFrame] = {}
-    for header in sorted(by_header):
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-        df = (spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(by_header[header])
-                   .select(*header, decoded_path(F.col("_metadata.file_path")).alias("__path")))
-        cols = landed_columns(header)
-        df = df.select(*cols, "__path")
-        groups[cols] = df if cols not in groups else groups[cols].unionByName(df)
-    return groups
-
-
-def csv_row_counts(groups: dict[tuple, DataFrame]) -> DataFrame | None:
-    counts = None
-    for df in groups.values():
-        c = df.groupBy("__path").agg(F.count(F.lit(1)).alias("__rows"))
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
-
-
-def _manifest_rows(spark, files: list[Inspected], counts: dict[str, int], prefix: str,
-                   run_ts: datetime, add_metadata: bool) -> DataFrame:
-    stamp = f"_{run_ts:%H%M%S}"
-    folder = f"{prefix.rstrip('/')}/year={run_ts:%Y}/month={run_ts:%m}/day={run_ts:%d}/"
-    rows = []
-    for f in sorted(files, key=lambda x: x.file_path):
-        dot = f.file_name.rfind(".")
-        stem, suffix = (f.file_name[:dot], f.file_name[dot:]) if dot >= 0 else (f.file_name, "")
-        destination = folder + stem + stamp + suffix
-        if f.format == "csv" and f.header:
-            cols = list(f.header) + (LINEAGE_COLUMNS if add_metadata else [])
-            rows.append((f.file_path, True, destination, counts.get(f.path, 0), cols, run_ts, None))
-        elif f.format == "json" and f.json_ok:
-            rows.append((f.file_path, True, destination, f.records, None, run_ts, None))
-        else:
-            if f.size == 0:
-                error = "empty file"
-            elif f.format == "csv":
-                error = "no CSV header line"
-            else:
-                error = "not a single JSON object or array"
-            rows.append((f.file_path, False, None, None, None, run_ts, error))
-    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
-
-
-def _source_file(path: Column) -> Column:
-    return base_name(path)
-
-
-def _partition_values(run_ts: datetime, batch_id: int | None) -> dict[str, Column]:
-    values = run_partition_values(run_ts)
-    if batch_id is not None:
-        values["batch_id"] = F.lit(int(batch_id))
-    return values
+    ok = F.coalesce(one_value & whole & (is_array | (F.substring("text", 1, 1) == "{")), F.lit(False))
+    count = F.when(is_array, F.json_array_length("text")).otherwise(F.lit(1))
+    return content.select("path", "text", ok.alias("json_ok"), F.when(ok, count).cast("long").alias("records"))
+
+
+def _day_folder(run_ts: datetime, batch_id: int | None) -> str:
+    folder = f"year={run_ts:%Y}/month={run_ts:%m}/day={run_ts:%d}"
+    return folder if batch_id is None else f"{folder}/batch_id={int(batch_id)}"
+
+
+def _mode(batch_id: int | None) -> str:
+    """A landing adds to its day; a batch replaces what it landed before."""
+    return "append" if batch_id is None else "overwrite"
+
+
+def land_csv(records: DataFrame, lake: str, run_ts: datetime, add_metadata: bool = True,
+             batch_id: int | None = None) -> None:
+    """Write records under ``csv/<dataset>/`` and the run's date, one dataset per column set."""
+    spark = records.sparkSession
+    own = F.array_except("columns", F.array(*map(F.lit, LINEAGE_COLUMNS if add_metadata else [])).cast("array<string>"))
+    path = fresh_path(spark, "csv-datasets")
+    records.withColumn("dataset", F.md5(F.to_json(F.array_sort(own)))).write.partitionBy("dataset").parquet(path)
+    staged = spark.read.schema(T.StructType([*records.schema, T.StructField("dataset", T.StringType())])).parquet(path)
+    # One row per distinct column set comes back to the driver.
+    sets = staged.groupBy("dataset").agg(F.first(F.array_sort(own)).alias("names")).collect()
+    lineage = {"_ingested_at": F.lit(iso_text(run_ts)), "_source_file": base_name(F.col("path"))}
+    folders = set()
+    for row in sets:
+        columns = [field(name).alias(name) for name in row.names]
+        columns += [value.alias(name) for name, value in lineage.items()] if add_metadata else []
+        folders.add(dataset_name(row.names))
+        (staged.where(F.col("dataset") == row.dataset).select(*columns).write.mode(_mode(batch_id))
+               .options(**CSV_WRITE_OPTIONS).csv(f"{lake}/csv/{dataset_name(row.names)}/{_day_folder(run_ts, batch_id)}"))
+    if batch_id is not None:  # what an earlier attempt landed and this one did not find again
+        for old in matching_folders(spark, f"{lake}/csv/*/{_day_folder(run_ts, batch_id)}"):
+            if not any(f"/{name}/" in old for name in folders):
+                spark.createDataFrame([], "value string").write.mode("overwrite").text(old)
+
+
+def land_surplus(records: DataFrame, lake: str, run_ts: datetime, batch_id: int | None = None) -> None:
+    """Write fields beyond their file's header to the Parquet table ``surplus``."""
+    beyond = records.where(F.size("fields") > F.size("columns")).select(
+        F.col("path").alias("_source_path"), F.lit(iso_text(run_ts)).alias("_ingested_at"),
+        F.col("at").alias("record"), F.size("columns").alias("width"), F.posexplode("fields").alias("at", "value"))
+    (beyond.where(F.col("at") >= F.col("width"))
+           .select("_source_path", "_ingested_at", "record", (F.col("at") + 1).alias("position"), "value")
+           .write.mode(_mode(batch_id)).parquet(f"{lake}/surplus/{_day_folder(run_ts, batch_id)}"))
+
+
+def _array_text(text: Column) -> Column:
+    """A document as the text of an array, on one line."""
+    # JSON allows raw line breaks only between tokens, so they can become spaces.
+    line = F.regexp_replace(text, r"[\r\n]+", " ")
+    return F.when(F.substring(text, 1, 1) == "[", line).otherwise(F.concat(F.lit("["), line, F.lit("]")))
 
 
-def _write_partitioned(df: DataFrame, batch_id: int | None):
-    """Append a landing, or replace exactly one batch's partitions."""
-    cols = ["year", "month", "day"] + (["batch_id"] if batch_id is not None else [])
-    if batch_id is None:
-        return df.write.mode("append").partitionBy(*cols)
-    return (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(*cols))
+def bare_records(documents: DataFrame) -> DataFrame:
+    """``path`` and ``value``, the JSON text of each record, NULL fields and nesting kept."""
+    items = F.variant_get(F.parse_json(_array_text(F.col("text"))), "$", "array<variant>")
+    return documents.where("json_ok").select("path", F.explode(items).alias("record")).select(
+        "path", F.coalesce(F.to_json("record"), F.lit("null")).alias("value"))
 
 
-def land_csv(groups: dict[tuple, DataFrame], lake_root: str, run_ts: datetime,
-             add_metadata: bool = True, batch_id: int | None = None) -> None:
-    """Write each column set's records under ``csv/<dataset>/year=/month=/day=``."""
-    for cols, df in groups.items():
-        out = df.select(*cols, *([F.lit(iso_text(run_ts)).alias("_ingested_at"),
-                                  _source_file(F.col("__path")).alias("_source_file")]
-                                 if add_metadata else []))
-        out = out.withColumns(_partition_values(run_ts, batch_id))
-        (_write_partitioned(out, batch_id).options(**CSV_WRITE_OPTIONS)
-            .csv(f"{lake_root}/csv/{dataset_name(cols)}"))
+def record_keys(records: DataFrame) -> DataFrame:
+    """``path`` and ``keys``: the distinct top-level keys of each file's bare records, sorted."""
+    keys = records.select("path", F.explode(F.json_object_keys("value")).alias("key")).distinct()
+    return keys.groupBy("path").agg(F.array_sort(F.collect_list("key")).alias("keys"))
 
 
-def json_envelopes(spark: SparkSession, files: list[Inspected], run_ts: datetime) -> DataFrame | None:
+def json_envelopes(documents: DataFrame, run_ts: datetime) -> DataFrame:
     """One JSON Lines envelope per valid JSON file, records in file order."""
-    paths = [f.path for f in files if f.format == "json" and f.json_ok]
-    if not paths:
-        return None
-    text = F.trim(F.decode(F.col("content"), "UTF-8"))
-    docs = spark.read.format("binaryFile").load(paths).select("path", text.alias("text"))
-    # JSON allows raw line breaks only between tokens, so they can become spaces.
-    one_line = F.regexp_replace(F.col("text"), r"[\r\n]+", " ")
-    records = F.when(F.substring(F.col("text"), 1, 1) == "[", one_line) \
-               .otherwise(F.concat(F.lit("["), one_line, F.lit("]")))
-    count = F.when(F.substring(F.col("text"), 1, 1) == "[", F.json_array_length(F.col("text"))) \
-             .otherwise(F.lit(1))
     head = F.to_json(F.struct(F.lit(iso_text(run_ts)).alias("_ingested_at"),
-                              _source_file(F.col("path")).alias("_source_file"),
-                              count.cast("bigint").alias("_record_count")))
-    line = F.concat(F.regexp_replace(head, r"\}$", ""), F.lit(',"records":'), records, F.lit("}"))
-    return docs.select(line.alias("value"))
-
-
-def land_json(envelopes: DataFrame, lake_root: str, run_ts: datetime,
-              batch_id: int | None = None) -> None:
-    """Write envelopes as JSON Lines under ``json/year=/month=/day=``."""
-    out = envelopes.withColumns(_partition_values(run_ts, batch_id))
-    _write_partitioned(out, batch_id).text(f"{lake_root}/json")
-
-
-def land_listing(spark: SparkSession, listing: DataFrame, lake_root: str, run_ts: datetime,
-                 prefix: str = "raw/", add_metadata: bool = True,
-                 batch_id: int | None = None) -> DataFrame:
+                              base_name(F.col("path")).alias("_source_file"),
+                              F.col("records").alias("_record_count")))
+    return documents.where("json_ok").select(F.concat(
+        F.regexp_replace(head, r"\}$", ""), F.lit(',"records":'), _array_text(F.col("text")), F.lit("}")).alias("value"))
+
+
+def land_json(lines: DataFrame, lake: str, run_ts: datetime, batch_id: int | None = None) -> None:
+    """Write lines of JSON under ``json/year=/month=/day=``."""
+    lines.select("value").write.mode(_mode(batch_id)).text(f"{lake}/json/{_day_folder(run_ts, batch_id)}")
+
+
+def _receipts(listing: DataFrame, headers: DataFrame, counts: DataFrame, documents: DataFrame) -> DataFrame:
+    """The listing with ``success``, ``row_count``, ``columns`` and ``error`` of each file."""
+    found = (listing.join(headers.select("path", "columns"), "path", "left").join(counts, "path", "left")
+                    .join(documents.select("path", "json_ok", "records"), "path", "left"))
+    is_csv = F.coalesce(F.col("format") == "csv", F.lit(False))
+    success = F.when(is_csv, F.col("columns").isNotNull()).otherwise(F.coalesce("json_ok", F.lit(False)))
+    error = (F.when(F.col("format").isNull(), F.concat(F.lit("unsupported file type: "), file_suffix(F.col("file_name"))))
+              .when(F.col("size") == 0, "empty file").when(is_csv, "no CSV header line")
+              .otherwise("not a single JSON object or array"))
+    rows = F.when(is_csv, F.coalesce("rows", F.lit(0))).otherwise(F.col("records"))
+    return found.select(*listing.columns, success.alias("success"), F.when(success, rows).alias("row_count"),
+                        F.when(success, F.col("columns")).alias("columns"), F.when(~success, error).alias("error"))
+
+
+def _inspect(spark: SparkSession, source: list[str], wanted: Column | None, by_suffix: bool = True):
+    """(records, headers, row counts, JSON documents) of the files under ``source``."""
+    if by_suffix:
+        csv, json = source, source
+    else:  # single files, each read by its own suffix
+        csv, json = ([escaped(p) for p in source if p.lower().endswith(suffix)] for suffix in (".csv", ".json"))
+    if csv:
+        records, headers = read_records(spark, csv, wanted, CSV_GLOB if by_suffix else None)
+    else:
+        headers = spark.createDataFrame([], "path string, columns array<string>")
+        records = headers.withColumns({"at": F.lit(0), "fields": F.col("columns")})
+    counts = records.groupBy("path").agg(F.count("*").alias("rows"))
+    documents = (json_documents(spark, json, JSON_GLOB if by_suffix else None) if json else
+                 spark.createDataFrame([], "path string, text string, json_ok boolean, records long"))
+    return records, headers, counts, documents if wanted is None else documents.where(wanted)
+
+
+def land_listing(spark: SparkSession, listing: DataFrame, source: list[str], lake_root: str, run_ts: datetime,
+                 prefix: str = "raw/", add_metadata: bool = True, batch_id: int | None = None,
+                 wanted: Column | None = None, by_suffix: bool = True) -> DataFrame:
     """Land the CSV and JSON files of ``listing`` (see :func:`drop_listing`)
-    and return their manifest.  With ``batch_id`` the output goes to that
-    batch's own partitions, replacing them, so a replayed batch lands once."""
-    files = inspect_files(spark, listing)
-    groups = parse_csv_files(spark, files)
+    and return their manifest.
+
+    The files lie under the folders ``source`` and meet ``wanted``, a condition on
+    ``path``; or, without ``by_suffix``, ``source`` names each file.  With
+    ``batch_id`` the output goes to that batch's own partitions, replacing them, so
+    a replayed batch lands once.  Without ``add_metadata`` CSV records have their own
+    columns only, and JSON records are landed one by one, without an envelope; the
+    manifest then lists their keys as ``columns``.
+    """
     lake = lake_root.rstrip("/") + "/" + prefix.strip("/")
-    counts: dict[str, int] = {}
+    path = fresh_path(spark, "manifest")
     mark = scratch_mark()
     try:
-        if groups:
-            # The parsed records are written once to the shared folder, then
-            # both counted and landed from there.
-            staged = {cols: cut_lineage(df, "csv-parse") for cols, df in groups.items()}
-            counted = csv_row_counts(staged)
-            counts = {r["__path"]: r["__rows"] for r in counted.collect()}
-            land_csv(staged, lake, run_ts, add_metadata, batch_id)
+        records, headers, counts, documents = _inspect(spark, source, wanted, by_suffix)
+        land_csv(records, lake, run_ts, add_metadata, batch_id)
+        land_surplus(records, lake, run_ts, batch_id)
+        receipts = _receipts(listing, headers, counts, documents)
+        if add_metadata:
+            land_json(json_envelopes(documents, run_ts), lake, run_ts, batch_id)
+            own = F.array_except("columns", F.array(*map(F.lit, LINEAGE_COLUMNS)))
+            columns = F.concat(own, F.array(*map(F.lit, LINEAGE_COLUMNS)))
+        else:
+            bare = cut_lineage(bare_records(documents), "bare-records")
+            land_json(bare, lake, run_ts, batch_id)
+            receipts = receipts.join(record_keys(bare), "path", "left")
+            none = F.array().cast("array<string>")
+            columns = F.when(F.col("success"), F.coalesce("columns", "keys", none))
+        key = landing_key(F.col("file_name"), prefix, run_ts)
+        receipts.select(
+            "file_path", "success", F.when(F.col("success"), key).alias("destination"), "row_count",
+            columns.alias("columns"), run_timestamp(run_ts).alias("ingestion_time"), "error").write.parquet(path)
     finally:
         release_scratch(spark, mark)
-    envelopes = json_envelopes(spark, files, run_ts)
-    if envelopes is not None:
-        land_json(envelopes, lake, run_ts, batch_id)
-    return _manifest_rows(spark, files, counts, prefix, run_ts, add_metadata)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
 
 
 def land_drop(spark: SparkSession, drop_root: str, lake_root: str, run_ts: datetime,
@@ -349,8 +290,10 @@ def land_drop(spark: SparkSession, drop_root: str, lake_root: str, run_ts: datet
 
     The manifest is also written to ``{lake_root}/manifest``.
     """
-    listing = drop_listing(spark, drop_root).where(F.col("folder").rlike(folder_pattern))
-    manifest = land_listing(spark, listing, lake_root, run_ts, prefix, add_metadata, batch_id)
+    folder = parent_folder(relative_path(F.col("path"), qualified(spark, drop_root)))
+    listing = drop_listing(spark, drop_root).where(F.col("folder").rlike(folder_pattern) & F.col("format").isNotNull())
+    manifest = land_listing(spark, listing, [drop_root], lake_root, run_ts, prefix, add_metadata, batch_id,
+                            wanted=folder.rlike(folder_pattern))
     path = f"{lake_root.rstrip('/')}/manifest/run={run_ts:%Y%m%dT%H%M%S}"
     manifest.write.mode("overwrite").parquet(path)
     return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
@@ -362,25 +305,9 @@ def route_files(spark: SparkSession, drop_root: str) -> DataFrame:
     ``format`` comes from the lower-cased suffix ('csv', 'json', else NULL);
     files of other types get a failure receipt.  Nothing is landed.
     """
-    listing = drop_listing(spark, drop_root)
-    files = inspect_files(spark, listing)
-    groups = parse_csv_files(spark, files)
-    counts: dict[str, int] = {}
-    if groups:
-        counts = {r["__path"]: r["__rows"] for r in csv_row_counts(groups).collect()}
-    tried = {f.path: f for f in files}
-    rows = []
-    for r in listing.select("path", "file_path", "format").collect():
-        f = tried.get(r.path)
-        if f is None or f.format is None:
-            rows.append((r.file_path, None, False, None))
-        elif f.format == "csv":
-            ok = bool(f.header)
-            rows.append((r.file_path, "csv", ok, counts.get(f.path, 0) if ok else None))
-        else:
-            rows.append((r.file_path, "json", f.json_ok, f.records if f.json_ok else None))
-    return spark.createDataFrame(
-        rows, "file_path string, format string, success boolean, row_count bigint")
+    _, headers, counts, documents = _inspect(spark, [drop_root], None)
+    return _receipts(drop_listing(spark, drop_root), headers, counts, documents).select(
+        "file_path", "format", "success", "row_count")
 
 
 def manifest_summary(manifest: DataFrame, folders: DataFrame) -> DataFrame:

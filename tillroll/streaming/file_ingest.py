@@ -21,11 +21,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans.incremental import overwrite_partitions
+from tillroll.sources.csv_records import CSV_GLOB
 from tillroll.sources.files import base_name, parent_folder, qualified, relative_path
 from tillroll.sources.landing import (DATE_FOLDER_PATTERN, MANIFEST_SCHEMA, SUPPORTED_FORMATS,
                                       file_suffix, land_listing)
 
-CSV_GLOB = "*.[cC][sS][vV]"
 # The fixed schema of the binaryFile source (its time column is zoned).
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -56,8 +56,12 @@ def start_file_ingest_stream(spark: SparkSession, drop_root: str, lake_root: str
             "format", F.coalesce(*[F.when(F.lower(file_suffix(F.col("file_name"))) == s,
                                           F.lit(f)) for s, f in SUPPORTED_FORMATS.items()]))
         listing = listing.where(F.col("folder").rlike(folder_pattern))
-        local = batch.sparkSession.createDataFrame(listing.collect(), listing.schema)
-        manifest = land_listing(batch.sparkSession, local, lake_root, run_ts, batch_id=batch_id)
+        new = listing.collect()  # one row per file of this batch
+        if not new:
+            return
+        manifest = land_listing(
+            batch.sparkSession, batch.sparkSession.createDataFrame(new, listing.schema), [r.path for r in new],
+            lake_root, run_ts, batch_id=batch_id, by_suffix=False)
         overwrite_partitions(manifest.withColumn("batch_id", F.lit(batch_id)),
                              f"{lake_root.rstrip('/')}/manifest_stream", ["batch_id"])
 
