@@ -17,11 +17,11 @@ from tillroll.functions import calendar
 from tillroll.functions.values import column_value_list, column_values
 from tillroll.operators import quality
 from tillroll.operators.profile import profile_columns
-from tillroll.plans import audits, marts, models, orders_current, reports
+from tillroll.plans import audits, catalog, marts, models, orders_current, reports
 from tillroll.plans.quality_report import quality_report
 from tillroll.plans.refresh import (MART_TAGS, Staged, default_run_ts, mart_frames,
                                     publish_mart, refresh_from, source_warehouse, stage)
-from tillroll.session import cut_lineage, release_scratch, scratch_mark
+from tillroll.session import cut_lineage, fresh_path, release_scratch, scratch_mark
 from tillroll.sources.tables import publish_table, read_raw, read_table
 
 
@@ -439,8 +439,14 @@ def quarantine_raw_orders_job(spark, source_dir):
 
 def merge_order_corrections_job(spark, source_dir):
     """Merge the raw order loads into one current orders table by order id."""
+    return orders_current.replay_loads(Run(spark, source_dir).raw.orders, fresh_path(spark, "orders-current"))
+
+
+def publish_mart_catalog_job(spark, source_dir):
+    """Publish the marts as catalog tables; list their columns and sizes as another session finds them."""
     run = Run(spark, source_dir)
-    return orders_current.merge_load(spark, run.raw.orders, f"{run.warehouse()}/orders_current")
+    names = catalog.publish_marts(spark, run.raw, run.warehouse() + "/catalog", run.run_ts)
+    return catalog.describe_tables(spark.newSession(), names)
 
 
 # Further audits -------------------------------------------------------------------------

@@ -57,3 +57,16 @@ def merge_load(spark: SparkSession, load: DataFrame, table_path: str,
     finally:
         release_scratch(spark, mark)
     return read_current(spark, table_path)
+
+
+def replay_loads(orders: DataFrame, table_path: str) -> DataFrame:
+    """Build the table at the new folder ``table_path`` from loads already made.
+
+    Loads are merged in the order of their load time, a year at a time: the result
+    does not depend on how loads are grouped.
+    """
+    year = F.year("_ingested_at")
+    out = None
+    for row in orders.select(year.alias("year")).distinct().orderBy("year").collect():
+        out = merge_load(orders.sparkSession, orders.where(year == row.year), table_path)
+    return orders.limit(0) if out is None else out
