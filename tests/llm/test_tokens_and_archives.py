@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import random
 import zlib
 from array import array
 
@@ -10,8 +11,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from tillroll.llm import warc
-from tillroll.llm.token_counts import count_tokens
-from tillroll.llm.token_files import read_token_files, token_checksums, write_token_files
+from tillroll.llm.token_counts import PieceCounts, count_tokens
+from tillroll.llm.token_files import WordIds, read_token_files, token_checksums, write_token_files
 
 
 def tokenizer(name):
@@ -28,6 +29,21 @@ def test_counts_equal_whole_text_encoding(table, odd_texts):
     assert count_tokens(table([(None, None), (None, None)]), path).count() == 2
 
 
+def test_rare_letters_and_spaces_equal_the_library():
+    pick = random.Random(2)
+    letters = list("abcdeiIXYZ'’.,;:!?-()\"$%<>|09 \n\t") + ["İ", "ß", "ǅ", "é", "\u0307", "ª", "ſ", "漢", "😀", "<|endoftext|>"]
+    letters += [chr(c) for c in range(0x3100) if chr(c).isspace()]
+    rare = [chr(c) for c in range(0x41, 0x3000) if chr(c).isprintable()]
+    texts = ["".join(pick.choices(letters, k=pick.randint(0, 14))) for _ in range(20_000)]
+    texts += ["".join(pick.choices(rare, k=pick.randint(1, 4))) + pick.choice([".", ",", "--", ")"]) for _ in range(20_000)]
+    coded = [t.encode() for t in texts]
+    whole = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")).encode_batch(texts, add_special_tokens=False)
+    assert PieceCounts(tokenizer("byte_bpe_50k.json")).count(coded) == [len(e.ids) for e in whole]
+    whole = Tokenizer.from_file(tokenizer("word_bpe_49k.json")).encode_batch(texts, add_special_tokens=False)
+    found = WordIds(tokenizer("word_bpe_49k.json")).encode(coded, 1)
+    assert [array("I", f).tolist() for f in found] == [e.ids + [1] for e in whole]
+
+
 def test_token_files_round_trip(spark, table, odd_texts, scratch_dir):
     path = tokenizer("word_bpe_49k.json")
     whole = Tokenizer.from_file(path)

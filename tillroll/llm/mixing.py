@@ -168,7 +168,11 @@ def deal_copies(sizes: DataFrame, rounded: DataFrame) -> DataFrame:
 
 
 def take_copies(documents: DataFrame, mix: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """The rows of ``documents`` as often as ``mix`` takes them."""
+    """The rows of ``documents`` as often as ``mix`` takes them.
+
+    Every row needs an id of its own; where ids repeat, number the rows first and
+    pass that column as ``doc_id`` here and to :func:`mix_sources`.
+    """
     copies = mix.select(F.col("doc_id").alias("_mixed_id"), F.col("copies").alias("_copies")).where("_copies > 0")
     return (documents.join(copies, F.col(doc_id).eqNullSafe(F.col("_mixed_id")))
                      .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))

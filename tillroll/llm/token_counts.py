@@ -23,6 +23,8 @@ from tillroll.llm.textblocks import pieces
 # Where the tokenizer's own pattern surely splits: before a word with its one
 # leading space, and around white space.
 PRE_TOKENS = re.compile(rb" ?[^\x09-\x0d ]+|[\x09-\x0d ]+(?![^\x09-\x0d ])|[\x09-\x0d ]+")
+# White space beyond ASCII, which the tokenizer joins to white space beside it.
+RARE_SPACE = re.compile(r"[^\S\t-\r ]")
 # Pre-tokens that a worker remembers; beyond that it starts anew.
 REMEMBERED = 600_000
 # Marks a pre-token whose split depends on its neighbours: the text is encoded whole.
@@ -46,8 +48,7 @@ class PieceCounts:
         new = [p for p in pre_tokens if p not in self.known]
         texts = [p.decode() for p in new]
         for p, text, coded in zip(new, texts, self._encode(texts)):
-            odd = not text.isspace() and re.search(r"\s", text[1:] if text[0] == " " else text)
-            self.known[p] = WHOLE if odd or any(t in text for t in self.added) else len(coded.ids)
+            self.known[p] = WHOLE if RARE_SPACE.search(text) or any(t in text for t in self.added) else len(coded.ids)
 
     def _encode(self, texts: list[str]) -> list:
         return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)

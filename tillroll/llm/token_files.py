@@ -24,6 +24,7 @@ from tillroll.llm.textblocks import pieces
 REMEMBERED = 600_000
 # Punctuation that the tokenizer parts from letters before it.
 MARKS = ".,;:!?$%&*#|<>()[]{}\"-"
+LATIN_END = "\u0250"
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.create.index": "true",
@@ -77,11 +78,17 @@ class WordIds:
 
 
 def split_marks(word: str) -> tuple[str, str]:
-    """A word of letters and the marks behind it; any other word stays whole."""
+    """A word of letters and the marks behind it; any other word stays whole.
+
+    Only Latin letters count that are one letter in lower case too: the others may
+    end in a sign that the tokenizer joins to the marks.
+    """
     letters = word.rstrip(MARKS)
-    if not letters.isalpha():
-        return word, ""
-    return (letters.lower() if letters.isascii() else letters), word[len(letters):]
+    if letters.isascii() and letters.isalpha():
+        return letters.lower(), word[len(letters):]
+    if letters and max(letters) < LATIN_END and letters.isalpha() and letters.lower().isalpha():
+        return letters, word[len(letters):]
+    return word, ""
 
 
 _ENCODERS: dict[str, WordIds] = {}
