@@ -17,32 +17,54 @@ from tillroll.llm.toxicity import score_toxicity
 from tillroll.session import cut_lineage
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``ids``."""
-    ids = ids.select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["rejected_id"]), "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key`` of their own, as ids may repeat or be missing."""
+    return cut_lineage(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows whose key is not in ``rejected``, a table with keys as ``doc_id``."""
+    keys = rejected.select(F.col("doc_id").alias("row_key")).distinct()
+    return rows.join(keys, "row_key", "left_anti").drop("row_key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that do not score as toxic."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~jobs.held_out())
-    return _without(docs, score_toxicity(docs, labels).where(F.col("score") >= jobs.TOXIC))
+    """Documents that do not score as toxic.
+
+    Each row is judged by its own text; null and empty texts stay.
+    """
+    rows = _keyed(docs)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~jobs.held_out()).select("doc_id", "toxic")
+    labels = labels.join(rows.select("doc_id", "row_key"), "doc_id").select(F.col("row_key").alias("doc_id"), "toxic")
+    return _without(rows, score_toxicity(rows, labels, doc_id="row_key").where(F.col("score") >= jobs.TOXIC))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of near copies."""
-    others = similar_documents(docs).where("not doc_id <=> component_id")
-    return _without(docs, others).dropDuplicates(["doc_id"])
+    """One document of every group of near copies: that with the least id.
+
+    Only texts link documents, so rows that share an id or have none stay unless
+    they are copies.  Null and empty texts are copies of nothing.
+    """
+    rows = _keyed(docs)
+    classes = similar_documents(rows, doc_id="row_key").withColumnRenamed("doc_id", "row_key")
+    shared = classes.join(classes.groupBy("component_id").count().where("count > 1"), "component_id")
+    members = shared.join(rows.select("row_key", "doc_id"), "row_key")
+    first = members.groupBy("component_id").agg(F.min_by("row_key", F.struct(
+        F.col("doc_id").isNull(), "doc_id", "row_key")).alias("kept"))
+    others = members.join(first, "component_id").where("row_key <> kept")
+    return _without(rows, others.select(F.col("row_key").alias("doc_id")))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without benchmark items."""
-    return _without(docs, leaked_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    """Documents without benchmark items, each row judged by its own text."""
+    rows = _keyed(docs)
+    return _without(rows, leaked_items(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), doc_id="row_key"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    return take_copies(docs, mix_sources(docs))
+    """Documents as often as the mix of sources takes them, each row on its own."""
+    rows = _keyed(docs)
+    return take_copies(rows, mix_sources(rows, doc_id="row_key"), doc_id="row_key").drop("row_key")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
