@@ -138,3 +138,10 @@ def upsert_daily_summary(spark: SparkSession, raw_load: DataFrame, staged_root:
     touched = read_staged(spark, staged_root).where(F.col("load_id") == load_id)
     recompute_dates(spark, touched, staged_root, summary_root, run_ts)
     return read_summary(spark, summary_root)
+
+
+def yearly_loads(rows: DataFrame):
+    """Raw rows as loads in the order of their load time, a year at a time."""
+    year = F.year("_ingested_at")
+    for row in rows.select(year.alias("year")).distinct().orderBy("year").collect():
+        yield rows.where(year == row.year)

@@ -8,7 +8,7 @@ as a DataFrame.  Jobs that publish write under the session's warehouse folder
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +17,22 @@ from tillroll.functions import calendar
 from tillroll.functions.values import column_value_list, column_values
 from tillroll.operators import quality
 from tillroll.operators.profile import profile_columns
-from tillroll.plans import audits, catalog, marts, models, orders_current, reports
+from tillroll.plans import audits, catalog, customer_history, marts, models, orders_current, reports
+from tillroll.plans.demand_forecast import demand_forecast
+from tillroll.plans.identities import customer_identities
+from tillroll.plans.incremental import yearly_loads
 from tillroll.plans.quality_report import quality_report
 from tillroll.plans.refresh import (MART_TAGS, Staged, default_run_ts, mart_frames,
                                     publish_mart, refresh_from, source_warehouse, stage)
+from tillroll.plans.sales_cube import sales_cube
 from tillroll.session import cut_lineage, fresh_path, release_scratch, scratch_mark
 from tillroll.sources.tables import publish_table, read_raw, read_table
 
 
+# Last day that the demand forecast knows: four whole weeks before the sample data ends.
+FORECAST_FROM = date(2026, 3, 28)
+
+
 class Run:
     """The inputs of one job run: raw tables, staged models and the clock."""
 
@@ -475,3 +483,31 @@ def customer_reactivations_job(spark, source_dir):
 def basket_size_distribution_job(spark, source_dir):
     """Per order month, order rows by quantity and their share of the month."""
     return reports.basket_size_distribution(Run(spark, source_dir).staged.orders)
+
+
+# History, identities and forecasts ------------------------------------------------------
+
+def snapshot_customers_job(spark, source_dir):
+    """Every version of each customer's master data with the period it was valid."""
+    table = fresh_path(spark, "customer-versions")
+    out = spark.createDataFrame([], customer_history.VERSION)
+    for load in yearly_loads(Run(spark, source_dir).raw.customers):
+        out = customer_history.merge_snapshot(spark, load, table)
+    return out
+
+
+def customer_identities_job(spark, source_dir):
+    """Customer records of one person together, with the orders of all their ids."""
+    run = Run(spark, source_dir)
+    return customer_identities(run.raw.customers, run.staged.orders)
+
+
+def sales_cube_job(spark, source_dir):
+    """Sales by period, category and state with every subtotal and distinct buyers."""
+    run = Run(spark, source_dir)
+    return sales_cube(run.fact_rows(), run.dim_rows())
+
+
+def category_demand_forecast_job(spark, source_dir):
+    """Daily orders per category, forecast four weeks ahead and set against what was ordered."""
+    return demand_forecast(Run(spark, source_dir).fact_rows(), FORECAST_FROM)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.plans.audits import ORDER_COLUMNS, merge_latest_orders
-from tillroll.plans.incremental import overwrite_partitions
+from tillroll.plans.incremental import overwrite_partitions, yearly_loads
 from tillroll.schemas import RAW_ORDERS
 from tillroll.session import cut_lineage, release_scratch, scratch_mark
 from tillroll.sources.files import path_exists
@@ -65,8 +65,7 @@ def replay_loads(orders: DataFrame, table_path: str) -> DataFrame:
     Loads are merged in the order of their load time, a year at a time: the result
     does not depend on how loads are grouped.
     """
-    year = F.year("_ingested_at")
-    out = None
-    for row in orders.select(year.alias("year")).distinct().orderBy("year").collect():
-        out = merge_load(orders.sparkSession, orders.where(year == row.year), table_path)
-    return orders.limit(0) if out is None else out
+    out = orders.limit(0)
+    for load in yearly_loads(orders):
+        out = merge_load(orders.sparkSession, load, table_path)
+    return out
