@@ -34,61 +34,64 @@ ORC_OPTIONS = {
 }
 
 
-class WordIds:
-    """Token ids of words, each distinct one encoded once.
+class WordIds(dict):
+    """Token ids of words, each distinct one encoded when it is first looked up.
 
-    For tokenizers that lower-case, drop white space, and merge neither across it
-    nor between letters and punctuation.  So a word of letters with marks behind
-    it is put together from those two parts, which recur far more often.
+    For byte-level tokenizers that lower-case, drop white space, and merge neither
+    across it nor between letters and punctuation.  So a word of letters with marks
+    behind it is put together from those two parts, which recur far more often.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.merge = self.tokenizer.model.tokenize
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[bytes], end: int) -> list[bytes]:
         """Each text's ids and the end id, as little-endian 32-bit integers."""
-        words = [t.split() for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self._learn(set().union(*words).difference(self.known))
+        for known in (self, self.parts):
+            if len(known) > REMEMBERED:
+                known.clear()
         last = array("I", [end]).tobytes()
-        return [b"".join(map(self.known.__getitem__, w)) + last for w in words]
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Add the ids of new words."""
-        if len(self.parts) > REMEMBERED:
-            self.parts = {"": b""}
-        cut = [split_marks(w.decode()) for w in words]
-        new = {part for pair in cut for part in pair}.difference(self.parts)
-        # Lower-case a-z needs no normalizing or splitting, only the merges.
-        plain = {p for p in new if p.isascii() and p.isalpha() and p.islower()}
-        merge = self.tokenizer.model.tokenize
-        self.parts.update((p, array("I", [t.id for t in merge(p)]).tobytes()) for p in plain)
-        rest = list(new - plain)
-        coded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
-        self.parts.update((p, array("I", c.ids).tobytes()) for p, c in zip(rest, coded))
-        self.known.update((w, self.parts[a] + self.parts[b]) for w, (a, b) in zip(words, cut))
+        return [b"".join(map(self.__getitem__, t.split())) + last for t in texts]
+
+    def __missing__(self, word: bytes) -> bytes:
+        letters, rest = split_marks(word.decode())
+        ids = self.parts.get(letters) if letters else b""
+        if ids is None:
+            # Lower-case letters need no normalizing or splitting, only the merges.
+            plain = letters if letters.isascii() else self.as_bytes(letters)[0][0]
+            ids = self.parts[letters] = array("I", [t.id for t in self.merge(plain)]).tobytes()
+        if rest:
+            more = self.parts.get(rest)
+            if more is None:
+                coded = self.tokenizer.encode(rest, add_special_tokens=False)
+                more = self.parts[rest] = array("I", coded.ids).tobytes()
+            ids += more
+        self[word] = ids
+        return ids
 
 
 def split_marks(word: str) -> tuple[str, str]:
-    """A word of letters and the marks behind it; any other word stays whole.
+    """The letters of a word in lower case, and the marks behind them.
 
-    Only Latin letters count that are one letter in lower case too: the others may
-    end in a sign that the tokenizer joins to the marks.
+    Any other word is all marks.  Only Latin letters count that are letters in lower
+    case too: others may end in a sign that the tokenizer joins to the marks.
     """
     letters = word.rstrip(MARKS)
     if letters.isascii() and letters.isalpha():
         return letters.lower(), word[len(letters):]
     if letters and max(letters) < LATIN_END and letters.isalpha() and letters.lower().isalpha():
-        return letters, word[len(letters):]
-    return word, ""
+        return letters.lower(), word[len(letters):]
+    return "", word
 
 
 _ENCODERS: dict[str, WordIds] = {}
