@@ -6,7 +6,8 @@ what its predecessor kept; all but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import jobs
@@ -16,10 +17,25 @@ from tillroll.llm.string_tiling import leaked_items
 from tillroll.llm.toxicity import score_toxicity
 from tillroll.session import cut_lineage
 
+# Bits of a row's key for its place in a file; the others number the files.
+ROW_BITS = 38
+
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a ``row_key`` of their own, as ids may repeat or be missing."""
-    return cut_lineage(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+    """The documents with a ``row_key`` of their own, as ids may repeat or be missing.
+
+    The key is the row's place in its Parquet file.  Only documents that are not
+    read straight from files are written first.
+    """
+    place = ["*", "_metadata.file_path", "_metadata.row_index"]
+    try:
+        rows = docs.select(*place)
+    except AnalysisException:
+        rows = cut_lineage(docs, "documents").select(*place)
+    number = F.row_number().over(Window.orderBy("file_path"))  # one row per file
+    files = cut_lineage(rows.select("file_path").distinct().select("file_path", number.alias("file")), "files")
+    key = F.shiftleft(F.col("file").cast("long"), ROW_BITS) + F.col("row_index")
+    return rows.join(F.broadcast(files), "file_path").select(*docs.columns, key.alias("row_key"))
 
 
 def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
