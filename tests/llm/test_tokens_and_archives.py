@@ -80,12 +80,31 @@ def test_archives_round_trip(spark, scratch_dir, monkeypatch, chunk):
 
 def test_equal_payloads_become_revisits(spark, scratch_dir):
     long = "ü" * 1_500_000
-    rows = [(1, "u", "same"), (2, None, "same"), (3, "u", None), (4, "u", ""), (5, "u", long), (None, "u", "x")]
+    rows = [(1, "u", "same"), (2, None, "same"), (3, "u", None), (4, "u", ""), (5, "u", long), (None, "u", "x"),
+            (None, "u", "x"), (None, "u", "same"), (6, "u", "a\r\n\r\n\r\r\n\r\n\r\n\r\n"), (6, "u", "b"), (6, "u", "b")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     warc.write_archives(pages, scratch_dir + "/warc")
-    found = {r.page_id: r for r in warc.read_archives(spark, scratch_dir + "/warc").collect()}
+    records = warc.read_archives(spark, scratch_dir + "/warc").collect()
+    assert len(records) == len(rows) and all(r.intact for r in records)
+    assert sorted((r.record_type, r.refers_to or 0) for r in records if r.page_id is None) == [
+        ("response", 0), ("response", 0), ("revisit", 2)]
+    assert sorted(r.payload_bytes for r in records if r.page_id == 6) == [1, 1, 14]
+    found = {r.page_id: r for r in records if r.page_id not in (None, 6)}
     assert {i: (r.record_type, r.refers_to) for i, r in found.items()} == {
         1: ("revisit", 2), 2: ("response", None), 3: ("revisit", 4), 4: ("response", None), 5: ("response", None)}
-    assert all(r.intact for r in found.values())
     assert found[5].payload_bytes == 3_000_000
     assert found[1].payload_digest == found[2].payload_digest
+
+
+def test_archives_keep_any_line_ends(spark, scratch_dir):
+    pick = random.Random(9)
+    rows = [(i, None, "".join(pick.choices(["\r\n", "\r", "\n", "a", "\ufeff", "WARC/1.1"], k=pick.randint(0, 30)))) for i in range(400)]
+    pages = spark.createDataFrame(rows + [(400, "u", "\r\n" * 700_001)], "page_id long, url string, html string")
+    warc.write_archives(pages.repartition(3), scratch_dir + "/warc")
+    found = warc.read_archives(spark, scratch_dir + "/warc").collect()
+    assert all(r.intact for r in found)
+    assert {r.page_id: r.payload_bytes for r in found} == {i: len(t.encode()) for i, _, t in rows} | {400: 1_400_002}
+    assert warc.CHUNK < 1_400_002
+    empty = scratch_dir + "/empty"
+    warc.write_archives(pages.limit(0), empty)
+    assert warc.read_archives(spark, empty).count() == 0

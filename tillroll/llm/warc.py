@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
-from urllib.parse import quote, urlsplit
+from itertools import islice
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,24 +30,32 @@ END = "\r\n\r\n"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Length of the payload that a revisit record refers to; readers may ignore it.
 FULL_LENGTH = "WARC-X-Payload-Length"
+PAGE = "urn:page:"
+# Tasks that the pages of one common payload are dealt to.
+PARTS = 16
 CHUNKS = "record_id long, chunk_no int, record binary"
 RECORDS = ("page_id long, payload_bytes long, payload_digest string, record_type string, "
            "refers_to long, intact boolean")
 
 
-def record_chunks(page: int, url: str | None, payload: memoryview, digest: str,
+def record_chunks(page: int | None, url: str | None, payload: memoryview, digest: str,
                   refers_to: int | None, date: str) -> Iterator[tuple[int, bytes]]:
-    """(chunk number, archive record) for each chunk of a page's payload."""
+    """(chunk number, archive record) for each chunk of a page's payload.
+
+    Records are named after their page; one without an id gets a random name.
+    """
+    own = uuid.uuid4().urn if page is None else f"{PAGE}{page}"
+
     def record(kind: str, name: str, block: memoryview, *fields: str) -> bytes:
-        lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{name}>",
+        lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>",
                  f"WARC-Date: {date}", f"WARC-Target-URI: {quote(url or 'urn:none', safe=SAFE)}",
                  f"Content-Length: {len(block)}", *fields]
         return "\r\n".join(lines).encode() + b"\r\n\r\n" + bytes(block)
 
     full = f"WARC-Payload-Digest: sha1:{digest}"
     if refers_to is not None:
-        yield 1, record("revisit", str(page), payload[:0], full, f"WARC-Profile: {IDENTICAL}",
-                        f"WARC-Refers-To: <urn:page:{refers_to}>", f"{FULL_LENGTH}: {len(payload)}")
+        yield 1, record("revisit", own, payload[:0], full, f"WARC-Profile: {IDENTICAL}",
+                        f"WARC-Refers-To: <{PAGE}{refers_to}>", f"{FULL_LENGTH}: {len(payload)}")
         return
     running = hashlib.sha1()
     count = max(1, -(-len(payload) // CHUNK))
@@ -57,13 +66,13 @@ def record_chunks(page: int, url: str | None, payload: memoryview, digest: str,
         if count > 1:
             fields += [f"WARC-Segment-Number: {k}", f"WARC-X-Digest-So-Far: sha1:{_base32(running)}"]
         if k > 1:
-            fields.append(f"WARC-Segment-Origin-ID: <urn:page:{page}>")
+            fields.append(f"WARC-Segment-Origin-ID: <{own}>")
         if k == count > 1:
             fields.append(f"WARC-Segment-Total-Length: {len(payload)}")
         if k == 1:
-            yield k, record("response", str(page), block, full, *fields)
+            yield k, record("response", own, block, full, *fields)
         else:
-            yield k, record("continuation", f"{page}:{k}", block, *fields)
+            yield k, record("continuation", f"{own}:{k}", block, *fields)
 
 
 # Characters that a URI may hold; all others, line ends above all, are escaped.
@@ -103,14 +112,20 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 def with_first_payload(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     """Add ``refers_to``: the greatest page id with the same payload, if another.
 
-    Only the ids of repeated payloads are joined, not the payloads themselves.
+    Pages without an id revisit too, but are never revisited.  Only the ids of
+    repeated payloads are joined, not the payloads themselves, and those of a common
+    payload meet in several tasks.
     """
     keys = pages.select("page_id", "digest", F.octet_length("payload").alias("size"))
     latest = (keys.where(F.col("size") >= least_bytes).groupBy("digest", "size")
-                  .agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1"))
-    revisits = (keys.join(latest, ["digest", "size"]).where("page_id < refers_to")
-                    .select("page_id", "digest", "refers_to").distinct())
-    return pages.join(revisits, ["page_id", "digest"], "left")
+                  .agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
+                  .where("n > 1 AND refers_to IS NOT NULL")
+                  .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))))
+    revisits = (keys.withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(PARTS)).cast("int"))
+                    .join(latest, ["digest", "size", "part"]).where("page_id IS NULL OR page_id < refers_to")
+                    .select(F.col("page_id").alias("id"), F.col("digest").alias("payload_hash"), "refers_to").distinct())
+    same = F.col("page_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("payload_hash"))
+    return pages.join(revisits, same, "left").drop("id", "payload_hash")
 
 
 def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url",
@@ -120,14 +135,13 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     The payload is the html in UTF-8, empty if null.  Of pages with equal
     payloads of at least ``least_bytes``, that with the greatest id holds the
     payload and the others revisit it.  A null url becomes ``urn:none``.  Rows
-    that share an id each get a record; rows without an id are not archived, as a
-    record needs one.  ``date`` is the capture time, by default now.
+    that share an id each get a record, as do rows without an id; where no page of
+    a payload has an id, each holds it.  ``date`` is the capture time, by default now.
     """
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(html).cast("binary"), F.lit(b""))
-    rows = (pages.where(F.col(page_id).isNotNull())
-                 .select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"),
-                         payload.alias("payload")).withColumn("digest", F.sha1("payload")))
+    rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"),
+                        payload.alias("payload")).withColumn("digest", F.sha1("payload"))
     # The text writer copies bytes as they are; the separator ends each record.
     (with_first_payload(rows, least_bytes).mapInArrow(_chunks(date), CHUNKS)
         .select(F.col("record").cast("string"))
@@ -148,7 +162,7 @@ def read_records(stream) -> Iterator[tuple]:
             fields[name] = value.strip()
         kind, left = fields["WARC-Type"], int(fields["Content-Length"])
         if kind != "continuation":
-            open_record = (int(_page(fields["WARC-Record-ID"])), hashlib.sha1(), fields)
+            open_record = (_page(fields["WARC-Record-ID"]), hashlib.sha1(), fields)
         page, running, first = open_record
         total = left if kind != "continuation" else total + left
         while left:
@@ -159,33 +173,33 @@ def read_records(stream) -> Iterator[tuple]:
             left -= len(block)
         digest = first["WARC-Payload-Digest"].removeprefix("sha1:")
         if kind == "revisit":
-            yield page, int(fields[FULL_LENGTH]), digest, kind, int(_page(fields["WARC-Refers-To"])), True
+            yield page, int(fields[FULL_LENGTH]), digest, kind, _page(fields["WARC-Refers-To"]), True
         elif "WARC-Segment-Number" not in fields or "WARC-Segment-Total-Length" in fields:
             yield page, total, _base32(running), "response", None, _base32(running) == digest
 
 
-def _page(uri: str) -> str:
-    return uri.strip("<>").removeprefix("urn:page:")
+def _page(uri: str) -> int | None:
+    name = uri.strip("<>")
+    return int(name.removeprefix(PAGE)) if name.startswith(PAGE) else None
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [field.split()[0] for field in RECORDS.split(", ")]
     kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.bool_()]
-    for batch in batches:
-        for path in batch.column("path").to_pylist():
-            scheme = urlsplit(path).scheme
-            store, name = fs.FileSystem.from_uri(path if scheme != "file" else "file://" + urlsplit(path).path)
-            with store.open_input_stream(name, compression="gzip", buffer_size=CHUNK) as raw:
-                rows = []
-                for row in read_records(_Buffered(raw)):
-                    rows.append(row)
-                    if len(rows) == 10_000:
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-                        rows = []
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+    records = read_records(_Buffered(_Blocks(batches)))
+    while rows := list(islice(records, 10_000)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+
+class _Blocks:
+    """The bytes of archives whose text was split at ``END``, one part a read."""
+
+    def __init__(self, batches: Iterator[pa.RecordBatch]):
+        self.parts = (part for batch in batches for part in batch.column("part"))
+
+    def read(self, _size: int) -> bytes:
+        part = next(self.parts, None)
+        return b"" if part is None else part.as_py() + END.encode()
 
 
 class _Buffered:
@@ -219,8 +233,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     ``payload_bytes`` and ``payload_digest`` (base-32 SHA-1) are those of the
     full payload; ``intact`` tells whether the bytes read have the digest that
-    the record names.  Files are streamed through pyarrow's file systems.
+    the record names.  Spark reads the files, so any storage it knows will do.
     """
-    # The content column is not selected, so Spark lists the files without reading them.
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path")
-    return files.mapInArrow(_read, RECORDS)
+    # A gzipped file is never split, so its parts reach one task in their order.
+    parts = spark.read.option("lineSep", END).option("pathGlobFilter", "*.gz").text(path)
+    return parts.select(F.col("value").cast("binary").alias("part")).mapInArrow(_read, RECORDS)
