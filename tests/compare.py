@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-RAW_TABLE_NAMES = ("raw_customers", "raw_products", "raw_orders", "landing_files")
+RAW_TABLE_NAMES = ("raw_customers", "raw_products", "raw_orders", "raw_returns", "landing_files")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

@@ -17,20 +17,24 @@ from tillroll.functions import calendar
 from tillroll.functions.values import column_value_list, column_values
 from tillroll.operators import quality
 from tillroll.operators.profile import profile_columns
-from tillroll.plans import audits, catalog, customer_history, marts, models, orders_current, reports
+from tillroll.plans import audits, build_diff, catalog, customer_history, marts, models, orders_current, reports
+from tillroll.plans.customer_forecast import customer_order_forecast
 from tillroll.plans.demand_forecast import demand_forecast
 from tillroll.plans.identities import customer_identities
 from tillroll.plans.incremental import yearly_loads
 from tillroll.plans.quality_report import quality_report
 from tillroll.plans.refresh import (MART_TAGS, Staged, default_run_ts, mart_frames,
                                     publish_mart, refresh_from, source_warehouse, stage)
+from tillroll.plans.returns import order_net_sales
 from tillroll.plans.sales_cube import sales_cube
 from tillroll.session import cut_lineage, fresh_path, release_scratch, scratch_mark
-from tillroll.sources.tables import publish_table, read_raw, read_table
+from tillroll.sources.tables import RawTables, publish_table, read_raw, read_table
 
 
 # Last day that the demand forecast knows: four whole weeks before the sample data ends.
 FORECAST_FROM = date(2026, 3, 28)
+# Last day that the forecast per customer knows: 90 days before the sample data ends.
+CUSTOMERS_FORECAST_FROM = date(2026, 1, 25)
 
 
 class Run:
@@ -457,6 +461,28 @@ def publish_mart_catalog_job(spark, source_dir):
     return catalog.describe_tables(spark.newSession(), names)
 
 
+def loaded_before(raw: RawTables, moment: datetime) -> RawTables:
+    """The raw tables as they were before ``moment``."""
+    early = F.col("_ingested_at") < F.lit(moment).cast("timestamp_ntz")
+    return RawTables(raw.customers.where(early), raw.products.where(early), raw.orders.where(early))
+
+
+def publish_checked_marts_job(spark, source_dir, earlier=datetime(2026, 3, 1)):
+    """Publish the marts as of an earlier day, then today's where they pass their checks."""
+    run = Run(spark, source_dir)
+    root, namespace = run.warehouse() + "/checked", "checked_marts"
+    catalog.publish_marts(spark, loaded_before(run.raw, earlier), root, earlier, namespace)
+    return catalog.publish_checked_marts(spark, run.raw, root, run.run_ts, namespace)
+
+
+def compare_mart_builds_job(spark, source_dir, earlier=datetime(2026, 4, 1)):
+    """Mart rows that the loads since an earlier day kept, removed and added."""
+    run = Run(spark, source_dir)
+    old = build_diff.unkeyed_marts(stage(loaded_before(run.raw, earlier)), run.run_ts)
+    return build_diff.compare_builds(old, build_diff.unkeyed_marts(run.staged, run.run_ts),
+                                     run.warehouse() + "/changes")
+
+
 # Further audits -------------------------------------------------------------------------
 
 def email_variants_job(spark, source_dir):
@@ -480,6 +506,11 @@ def customer_reactivations_job(spark, source_dir):
     return reports.customer_reactivations(run.staged.customers, run.staged.orders)
 
 
+def order_net_sales_job(spark, source_dir):
+    """What each order brought in after corrections and refunds."""
+    return order_net_sales(Run(spark, source_dir).raw.orders, read_table(spark, source_dir, "raw_returns"))
+
+
 def basket_size_distribution_job(spark, source_dir):
     """Per order month, order rows by quantity and their share of the month."""
     return reports.basket_size_distribution(Run(spark, source_dir).staged.orders)
@@ -511,3 +542,9 @@ def sales_cube_job(spark, source_dir):
 def category_demand_forecast_job(spark, source_dir):
     """Daily orders per category, forecast four weeks ahead and set against what was ordered."""
     return demand_forecast(Run(spark, source_dir).fact_rows(), FORECAST_FROM)
+
+
+def customer_order_forecast_job(spark, source_dir):
+    """Orders each customer will place in the next 90 days, beside what they placed."""
+    run = Run(spark, source_dir)
+    return customer_order_forecast(run.staged.orders, run.raw.customers, CUSTOMERS_FORECAST_FROM)
