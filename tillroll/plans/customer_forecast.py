@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from tillroll.session import cut_lineage
 
 # Periods of history that a forecast looks at.
-PERIODS = 4
+PERIODS = 6
+# Orders in the latest period from which a customer's own count says more than the rates do.
+BUSY = 50
 
 
 def orders_by_period(orders: DataFrame, last_day: date, days: int) -> DataFrame:
     """Distinct orders per customer: ``next`` after ``last_day``, ``p0`` before it, ``p1`` before that.
 
-    The oldest orders of all count in the last column, ``p4``.
+    The oldest orders of all count in the last column, ``p6``.
     """
     period = F.floor(F.date_diff(F.lit(last_day), "order_date") / days)
     each = (orders.select("customer_id", "order_id", period.alias("period"))
@@ -61,6 +63,8 @@ def customer_order_forecast(orders: DataFrame, customers: DataFrame, last_day: d
     if rates is not None:
         # One period on, the last two columns are the oldest orders together.
         history[-1] = history[-1] + F.col(f"p{PERIODS}")
-        expected = sum((c * float(r) for c, r in zip(history, rates)), F.lit(float(rates[-1])))
+        usual = sum((c * float(r) for c, r in zip(history, rates)), F.lit(float(rates[-1])))
+        own = F.col("p0") / (F.col("p0") + BUSY)
+        expected = own * expected + (1 - own) * usual
     return counts.where(sum(F.col(f"p{i}") for i in range(PERIODS + 1)) > 0).select(
         "customer_id", F.col("next").alias("actual_orders"), F.greatest(expected, F.lit(0.0)).alias("forecast_orders"))
