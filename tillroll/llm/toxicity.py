@@ -1,10 +1,14 @@
 """Toxicity of documents by a weighted finite-state pattern grammar.
 
 Words alone say little: "he is no idiot" and "she called him an idiot" are not
-insults by the author.  Small transducers read a clause word by word.  Two find
-insults and threats, three change their weight: a target nearby raises it,
-negation and reported speech lower it.  They run in composition, and the weights
-of all clauses give the document's score.
+insults by the author.  Small transducers read a sentence word by word, each
+reading what the one before it wrote.  The first tells threats from mere mentions
+of violence; the next turn what is negated into denials, what has a target into
+attacks, and what somebody else said into quotes.  Each rewriting changes the weight,
+and the weights of all sentences give the document's score.
+
+Commas, colons and quotation marks end a clause, and with it negations and targets.
+Reported speech goes on behind them, as in: he said, "you idiot".
 
 The insults and their weights are learned from labelled documents, as whole words
 and as stems, so inflected and compound forms match too.  The words of the other
@@ -36,37 +40,53 @@ STEMS = range(5, 9)
 REMEMBERED = 600_000
 
 TOKENS = re.compile(r"[^\W_]+|[.,;:!?\n]")
-NEUTRAL, BREAK, NEGATION, REPORT, TARGET, FUTURE, THREAT, INSULT = range(8)
+NEUTRAL, PAUSE, STOP, NEGATION, REPORT, TARGET, FUTURE, THREAT, INSULT = range(9)
+# What transducers write in place of threats and insults.
+MENTION, DENIAL, ATTACK, QUOTE = range(9, 13)
 # Closed word classes in English, German, French and Spanish.
 CLASSES = {
-    BREAK: ". , ; : ! ?",
+    PAUSE: ", :",
+    STOP: ". ; ! ?",
     NEGATION: "not no never nobody isn aren nicht kein keine nie ne pas jamais aucun no nunca ningún",
-    REPORT: "said says say called calls wrote quoted claims sagte sagt schrieb nannte dit disait écrit dijo dice llamó",
+    REPORT: "said says say saying told tells called calls wrote writes quoted claims claimed shouted "
+            "sagte sagt schrieb nannte rief dit disait écrit dijo dice llamó gritó",
     TARGET: "you your he she they him her them du dich ihr euch tu toi vous ils tú te usted ustedes ellos",
     FUTURE: "will gonna going shall must should werde wirst werden vais vas va voy vamos",
-    THREAT: "kill hurt shoot stab burn beat destroy töten schlagen verbrennen tuer frapper brûler matar golpear quemar",
+    THREAT: "kill kills killed killing hurt hurts hurting shoot shoots shooting shot stab stabs stabbed stabbing "
+            "burn burns burned burning beat beats beating destroy destroys destroyed destroying "
+            "töten töte tötet schlagen schlage schlägt verbrennen verbrenne tuer tue tuerai frapper frappe frapperai "
+            "brûler brûle brûlerai matar mato mataré golpear golpeo golpearé quemar quemo quemaré",
 }
 THREAT_WEIGHT = 2.0
 
-Transducer = Callable[[int, int], tuple[int, float]]
+# From a state and the symbol read to the next state, the symbol written and a factor.
+Transducer = Callable[[int, int], tuple[int, int, float]]
+Rewriting = dict[int, tuple[int, float]]
+
 
+def after(trigger: int, words: int, near: Rewriting, far: Rewriting | None = None,
+          over_pauses: bool = False) -> Transducer:
+    """Rewrite symbols by ``near`` for up to ``words`` words after a trigger, else by ``far``.
 
-def after(symbol: int, words: int, factor: float, otherwise: float = 1.0,
-          on: tuple[int, ...] = (THREAT, INSULT)) -> Transducer:
-    """Multiply weights by ``factor`` for up to ``words`` words after a symbol."""
-    def step(left: int, read: int) -> tuple[int, float]:
-        weight = (factor if left else otherwise) if read in on else 1.0
-        return (words if read == symbol else max(0, left - 1)), weight
+    A pause ends the reach of the trigger unless it goes ``over_pauses``.
+    """
+    def step(left: int, read: int) -> tuple[int, int, float]:
+        written, factor = (near if left else far or {}).get(read, (read, 1.0))
+        if read == PAUSE:
+            left = left if over_pauses else 0
+        else:
+            left = words if read == trigger else max(0, left - 1)
+        return left, written, factor
     return step
 
 
 def compose(*transducers: Transducer) -> Callable[[list[int], list[float]], float]:
-    """Read a clause with all transducers at once; the sum of its weights."""
+    """Read a sentence with a chain of transducers; the sum of its weights."""
     def read(symbols: list[int], weights: list[float]) -> float:
         states, total = [0] * len(transducers), 0.0
         for symbol, weight in zip(symbols, weights):
             for i, step in enumerate(transducers):
-                states[i], factor = step(states[i], symbol)
+                states[i], symbol, factor = step(states[i], symbol)
                 weight *= factor
             total += weight
         return total
@@ -74,10 +94,10 @@ def compose(*transducers: Transducer) -> Callable[[list[int], list[float]], floa
 
 
 GRAMMAR = compose(
-    after(TARGET, 4, 1.3),
-    after(NEGATION, 2, 0.4),
-    after(REPORT, 12, 0.6),
-    after(FUTURE, 3, 1.0, otherwise=0.3, on=(THREAT,)),
+    after(FUTURE, 3, {}, far={THREAT: (MENTION, 0.3)}),
+    after(NEGATION, 2, {s: (DENIAL, 0.4) for s in (MENTION, THREAT, INSULT)}),
+    after(TARGET, 4, {s: (ATTACK, 1.3) for s in (THREAT, INSULT)}),
+    after(REPORT, 12, {s: (QUOTE, 0.6) for s in (THREAT, INSULT, ATTACK)}, over_pauses=True),
 )
 
 
@@ -87,7 +107,7 @@ class Symbols(dict):
     def __init__(self, patterns: dict[str, float]):
         super().__init__()
         self.patterns = patterns
-        self.closed = {w: kind for kind, words in CLASSES.items() for w in words.split()} | {"\n": BREAK}
+        self.closed = {w: kind for kind, words in CLASSES.items() for w in words.split()} | {"\n": STOP}
 
     def __missing__(self, word: str) -> tuple[int, float] | None:
         weights = [self.patterns[p] for p in word_patterns(word) if p in self.patterns]
@@ -107,7 +127,7 @@ def word_patterns(word: str) -> list[str]:
 
 
 def clause_features(text: str, symbols: Symbols) -> tuple[float, float, float]:
-    """Logarithms of the weight of all clauses, the distinct insults, and the words."""
+    """Logarithms of the weight of all sentences, the distinct insults, and the words."""
     tokens = TOKENS.findall(text.lower())
     read = list(map(symbols.__getitem__, tokens))
     core = [i for i, s in enumerate(read) if s is not None and s[0] >= THREAT]
@@ -116,12 +136,12 @@ def clause_features(text: str, symbols: Symbols) -> tuple[float, float, float]:
         if i <= done:
             continue
         start = done = i
-        while start > 0 and not (read[start - 1] and read[start - 1][0] == BREAK):
+        while start > 0 and not (read[start - 1] and read[start - 1][0] == STOP):
             start -= 1
-        while done + 1 < len(read) and not (read[done + 1] and read[done + 1][0] == BREAK):
+        while done + 1 < len(read) and not (read[done + 1] and read[done + 1][0] == STOP):
             done += 1
-        clause = [s or (NEUTRAL, 0.0) for s in read[start:done + 1]]
-        total += GRAMMAR([s[0] for s in clause], [s[1] for s in clause])
+        sentence = [s or (NEUTRAL, 0.0) for s in read[start:done + 1]]
+        total += GRAMMAR([s[0] for s in sentence], [s[1] for s in sentence])
     return np.log1p(total), np.log1p(len({tokens[i] for i in core})), np.log1p(len(tokens))
 
 
