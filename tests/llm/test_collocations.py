@@ -52,6 +52,15 @@ def test_random_texts_equal_counting(spark):
         assert rows_of(mine_collocations(docs, least)) == by_hand(rows, least)
 
 
+def test_words_count_where_their_phrases_are_missing(spark):
+    # Made-up texts; each partition is a shard of its own, the second without any frequent pair.
+    rows = [("en", "warm bread")] * 30 + [("en", "bread. warm. bread")] * 20
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows[:30], 1).union(
+        spark.sparkContext.parallelize(rows[30:], 1)), "lang string, text string")
+    assert rows_of(mine_collocations(docs)) == by_hand(rows, 30) == [
+        ("en", 1, "warm bread", 30, 50, 70, 120, 500_000)]
+
+
 def test_top_phrases_and_odd_rows(spark, table, odd_texts):
     rows = [*enumerate(odd_texts), (None, "la la la"), (1, "la la la")]
     docs = table(rows).withColumnRenamed("source", "lang")

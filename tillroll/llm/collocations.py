@@ -7,7 +7,8 @@ each other, and following the BWT extends all such intervals by one word at once
 
 Counts are summed across shards in two steps.  The first sums hashed pairs of
 words and tells each shard which of its pairs are frequent.  The second sums the
-phrases themselves, but only those all of whose pairs are.
+phrases themselves, but only those all of whose pairs are, and all words.  Shards
+send their counts packed, one row per bucket of phrases.
 """
 
 from __future__ import annotations
@@ -185,46 +186,62 @@ def _frequent_pairs(least: int):
     return run
 
 
-def _count_phrases(index: pa.Table, frequent: pa.Table) -> pa.Table:
-    """Counts of a shard's phrases all of whose pairs are frequent, and of their words."""
-    langs, phrases, sizes, counts = [], [], [], []
-    pairs = np.sort(np.frombuffer(b"".join(frequent["pairs"].to_pylist()), U64))
-    for row in index.to_pylist() if len(pairs) else []:
-        names = np.array(["", *row["words"]], object)
-        keys = _word_keys(pa.array(row["words"], pa.string()), row["lang"])
-        intervals = Intervals(np.frombuffer(row["bwt"], np.int32))
-        words, times = intervals.phrases()
-        intervals.extend()
-        start, _ = intervals.phrases()
-        found = _pair_keys(intervals, start, keys)
-        near = np.minimum(np.searchsorted(pairs, found), len(pairs) - 1)
-        known = np.zeros(intervals.label[-1] + 1, bool)
-        known[intervals.label[start]] = pairs[near] == found
-        known = keep = known[intervals.label]
-        used = np.zeros(len(names), bool)
-        used[intervals.words[known]] = used[intervals.words[intervals.next[known]]] = True
-        of_word = used[intervals.words[words]]
-        found = [(words[of_word], times[of_word])]
-        for size in range(2, DEPTH + 1):
-            if size > 2:
-                intervals.extend()
-                keep = known & keep[intervals.next]
-            found.append(intervals.phrases(keep))
-        for size, (rows, count) in enumerate(found, 1):
-            text = names[intervals.words[rows]]
-            for _ in range(size - 1):
-                rows = intervals.next[rows]
-                text = text + " " + names[intervals.words[rows]]
-            phrases.append(pa.array(text, pa.string()))
-            counts.append(count)
-            sizes.append(np.full(len(count), size, np.int32))
-            langs.extend([row["lang"]] * len(count))
-    if not phrases:
-        return pa.table({"lang": pa.array([], pa.string()), "phrase": pa.array([], pa.string()),
-                         "size": pa.array([], pa.int32()), "count": pa.array([], pa.int64())})
-    return pa.table({"lang": pa.array(langs, pa.string()), "phrase": pa.chunked_array(phrases),
-                     "size": pa.array(np.concatenate(sizes)),
-                     "count": pa.array(np.concatenate(counts).astype(np.int64))})
+def _count_phrases(buckets: int):
+    def run(index: pa.Table, frequent: pa.Table) -> pa.Table:
+        """Counts of a shard's words, and of its phrases all of whose pairs are frequent, by bucket.
+
+        Every word counts: it may be frequent where this shard is not looked at.
+        """
+        pairs = np.frombuffer(b"".join(frequent["pairs"].to_pylist()), U64)
+        parts = []
+        for row in index.to_pylist():
+            names = pa.array(["", *row["words"]], pa.string())
+            keys = _word_keys(names[1:], row["lang"])
+            intervals = Intervals(np.frombuffer(row["bwt"], np.int32))
+            found = [intervals.phrases()]
+            intervals.extend()
+            start, _ = intervals.phrases()
+            known = np.zeros(intervals.label[-1] + 1, bool)
+            known[intervals.label[start]] = np.isin(_pair_keys(intervals, start, keys), pairs)
+            known = keep = known[intervals.label]
+            for size in range(2, DEPTH + 1):
+                if size > 2:
+                    intervals.extend()
+                    keep = known & keep[intervals.next]
+                found.append(intervals.phrases(keep))
+            texts, hashes = [], []
+            for size, (rows, _) in enumerate(found, 1):
+                words, hashed = [], np.zeros(len(rows), U64)
+                for _ in range(size):
+                    word = intervals.words[rows]
+                    words.append(names.take(pa.array(word)))
+                    hashed = mix(hashed * U64(3) + keys[word])
+                    rows = intervals.next[rows]
+                texts.append(pa.compute.binary_join_element_wise(*words, " "))
+                hashes.append(hashed)
+            bucket = (np.concatenate(hashes) % U64(buckets)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+            ends = pa.array(np.append(cuts, len(order)), pa.int32())
+            counts = np.concatenate([count for _, count in found])[order]
+            parts.append(pa.table({
+                "bucket": bucket[order][cuts], "lang": pa.array([row["lang"]] * len(cuts), pa.string()),
+                "phrases": pa.ListArray.from_arrays(ends, pa.concat_arrays(texts).take(pa.array(order))),
+                "counts": pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64()))}))
+        return pa.concat_tables(parts)
+    return run
+
+
+def _frequent_phrases(least: int):
+    def run(table: pa.Table) -> pa.Table:
+        """The phrases of a bucket that are frequent in all shards together."""
+        phrases, counts = (table[name].combine_chunks() for name in ("phrases", "counts"))
+        each = pa.table({"lang": table["lang"].take(pa.compute.list_parent_indices(phrases)),
+                         "phrase": phrases.flatten(), "count": counts.flatten()})
+        total = each.group_by(["lang", "phrase"]).aggregate([("count", "sum")])
+        total = total.select(["lang", "phrase", "count_sum"]).rename_columns(["lang", "phrase", "a"])
+        return total.filter(pa.compute.greater_equal(total["a"], least))
+    return run
 
 
 def _phrase_counts(indexes: DataFrame, least: int) -> DataFrame:
@@ -233,8 +250,9 @@ def _phrase_counts(indexes: DataFrame, least: int) -> DataFrame:
     pairs = (indexes.mapInArrow(_count_pairs(buckets), "bucket int, records binary, shard long")
              .groupBy("bucket").applyInArrow(_frequent_pairs(least), "shard long, pairs binary"))
     counts = indexes.groupBy("shard").cogroup(pairs.groupBy("shard")).applyInArrow(
-        _count_phrases, "lang string, phrase string, size int, count long")
-    return counts.groupBy("lang", "phrase", "size").agg(F.sum("count").alias("a")).where(F.col("a") >= least)
+        _count_phrases(buckets), "bucket int, lang string, phrases array<string>, counts array<long>")
+    frequent = counts.groupBy("bucket").applyInArrow(_frequent_phrases(least), "lang string, phrase string, a long")
+    return frequent.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "a")
 
 
 def _words(first, count):
