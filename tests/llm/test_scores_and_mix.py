@@ -70,6 +70,12 @@ def test_cross_entropy_prefers_target_text(spark, table):
     assert found[0].n_tokens == len(rows[0][1].encode())
 
 
+def test_every_target_trains_the_target_model(spark):
+    docs = spark.range(20_300).selectExpr("id as doc_id", "concat('text ', id * 7919) as text")
+    scores = score_cross_entropy(docs, docs.select("doc_id"))
+    assert scores.where("difference = 0").count() == 20_300
+
+
 def test_tiles_are_greedy_and_do_not_overlap():
     # Item words 0-9 occur as 5-9 and then 0-4; words 3-8 also occur later, overlapping both.
     seeds = [(0, 5), (5, 0), (20, 3), (21, 4)]

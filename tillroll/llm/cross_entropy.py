@@ -26,7 +26,6 @@ ORDER = 5
 LOWEST_ORDER = 3
 # Weight of the lower order's prediction, in counts.
 SMOOTHING = 4.0
-TARGETS = 20_000
 PIECE = 2 << 20
 COUNTS = np.dtype([("gram", "u8"), ("target", "u4"), ("all", "u4")])
 LOSSES = np.dtype([("gram", "u8"), ("target", "f4"), ("all", "f4")])
@@ -127,12 +126,12 @@ def _score_block(texts: pa.Table, losses: pa.Table) -> pa.Table:
                      "target_loss": target, "background_loss": everything})
 
 
-def score_cross_entropy(documents: DataFrame, target: DataFrame, most_targets: int = TARGETS,
+def score_cross_entropy(documents: DataFrame, target: DataFrame,
                         doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Losses per byte of every text under both models, and their difference.
 
-    ``target`` lists the ids of target documents; by a hash of the id, at most
-    ``most_targets`` of them train the target model.  Columns: ``doc_id``,
+    ``target`` lists the ids of target documents, all of which train the target
+    model.  Columns: ``doc_id``,
     ``n_tokens`` (bytes), ``target_loss``, ``background_loss`` (bits) and
     ``difference``, target minus background; the lower, the closer to the target.
 
@@ -141,10 +140,9 @@ def score_cross_entropy(documents: DataFrame, target: DataFrame, most_targets: i
     """
     spark = documents.sparkSession
     blocks_of_texts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ids = (target.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_targets)
-                 .withColumn("trusted", F.lit(True)))
+    ids = target.select("doc_id").distinct().withColumn("trusted", F.lit(True))
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    blocks = texts.join(F.broadcast(ids), "doc_id", "left").select(
+    blocks = texts.join(ids, "doc_id", "left").select(
         "doc_id", "text", F.coalesce("trusted", F.lit(False)).alias("trusted"),
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks_of_texts)).cast("int").alias("block"))
     size = F.octet_length("text").cast("long")
