@@ -110,6 +110,21 @@ def test_types_of_all_values(spark, tmp_path):
     assert tuple(typed[1]) == (7, 9223372036854775808.0, 1000.0, True, "1", None, None)
 
 
+def test_typed_tables_read_records_once(spark, tmp_path):
+    write_files(str(tmp_path), {f"{i}.csv": f"name{i}\n{i}\nNA\n" for i in range(6)} | {"none.csv": "name\n"})
+    records, headers = read_records(spark, [str(tmp_path)])
+    types = infer_csv_types(records, headers)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(fields):
+        seen.add(1)
+        return fields
+    counted = records.withColumn("fields", F.udf(count, "array<string>")("fields"))
+    paths = write_typed(counted, types, str(tmp_path / "typed"))
+    assert sorted(spark.read.parquet(p).columns[0] for p in paths) == [f"name{i}" for i in range(6)]
+    assert sum(spark.read.parquet(p).count() for p in paths) == seen.value == 12
+
+
 def test_days_load_once_in_any_grouping(spark, tmp_path):
     header = ",".join(ORDER_RECORD.fieldNames())
     write_files(str(tmp_path / "drop/inbox"), {

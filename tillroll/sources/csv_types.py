@@ -7,12 +7,17 @@ any order and a big file may be read in parts.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import null_if_token
+from tillroll.session import cut_lineage, fresh_path, release_scratch, scratch_mark
 
 WHOLE = r"^[+-]?[0-9]+$"
+# Tables written at a time: most are small, and one alone leaves the cluster idle.
+WRITERS = 8
 DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -49,16 +54,29 @@ def write_typed(records: DataFrame, types: DataFrame, root: str) -> list[str]:
     """
     layout = types.groupBy("path").agg(F.array_sort(F.collect_list(
         F.struct("position", "column_name", "data_type"))).alias("layout"))
-    placed = records.join(layout, "path").withColumn("table", F.md5(F.to_json("layout")))
-    paths = []
-    # One row per distinct layout comes back to the driver.
-    for row in placed.groupBy("table").agg(F.first("layout").alias("layout")).collect():
+    spark, mark = records.sparkSession, scratch_mark()
+    layout = cut_lineage(layout.withColumn("table", F.md5(F.to_json("layout"))), "csv-layouts")
+    staged = fresh_path(spark, "csv-tables")
+
+    def write(row) -> str:
         columns = []
         for column in row.layout:
             value = null_if_token(F.get("fields", F.lit(column.position - 1)))
             value = value if column.data_type == "string" else F.trim(value).cast(column.data_type)
             columns.append(value.alias(column.column_name))
-        paths.append(f"{root.rstrip('/')}/{row.table}")
-        (placed.where(F.col("table") == row.table).select(*columns, F.col("path").alias("_source_path"))
-               .write.mode("overwrite").parquet(paths[-1]))
-    return paths
+        path = f"{root.rstrip('/')}/{row.table}"
+        (spark.read.schema("path string, fields array<string>").parquet(f"{staged}/table={row.table}")
+              .select(*columns, F.col("path").alias("_source_path")).write.mode("overwrite").parquet(path))
+        return path
+
+    try:
+        # Dealt to folders once, so that writing a table reads its own records only.
+        placed = records.join(layout.select("path", "table"), "path")
+        placed.select("path", "fields", "table").write.partitionBy("table").parquet(staged)
+        # One row per distinct layout comes back to the driver.
+        filled = layout.join(records.select("path").distinct(), "path", "left_semi")
+        tables = filled.groupBy("table").agg(F.first("layout").alias("layout")).collect()
+        with ThreadPoolExecutor(WRITERS) as pool:
+            return list(pool.map(write, tables))
+    finally:
+        release_scratch(spark, mark)
