@@ -5,12 +5,14 @@ import csv
 import io
 import json
 import os
+import time
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.sources import landing, readback
+from tillroll.sources.files import list_files
 
 RUN_TS = datetime(2026, 4, 26, 0, 0, 0)
 
@@ -183,3 +185,16 @@ def test_json_with_trailing_text_fails(spark, tmp_path):
     found = landing.json_documents(spark, [str(tmp_path / f"{n}.json") for n in texts]).collect()
     assert {r.path.rsplit("/", 1)[1][:-5]: (r.json_ok, r.records) for r in found} == {
         "object": (True, 1), "array": (True, 2), "bracket": (False, None), "cut": (False, None)}
+
+
+def test_listing_many_files_is_quick(spark, tmp_path):
+    for i in range(600):
+        (tmp_path / f"d{i % 7}").mkdir(exist_ok=True)
+        (tmp_path / f"d{i % 7}" / f"{i}.csv").write_text("a" * (i % 3))
+    (tmp_path / "top.csv").write_text("a")
+    assert [r.size for r in list_files(spark, str(tmp_path), recursive=False).collect()] == [1]
+    start = time.monotonic()
+    found = list_files(spark, str(tmp_path)).collect()
+    assert time.monotonic() - start < 3
+    assert sorted((r.path.rsplit("/", 1)[1], r.size) for r in found) == sorted(
+        [("top.csv", 1)] + [(f"{i}.csv", i % 3) for i in range(600)])
