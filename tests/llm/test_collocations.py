@@ -61,6 +61,13 @@ def test_words_count_where_their_phrases_are_missing(spark):
         ("en", 1, "warm bread", 30, 50, 70, 120, 500_000)]
 
 
+def test_texts_in_shards_of_their_own(spark):
+    # Made-up texts, one per partition: no shard alone knows a frequent word.
+    rows = [("en", "old mill. mill"), ("en", "old mill road"), ("en", "the road"), ("en", "old. the")] * 3
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "lang string, text string")
+    assert rows_of(mine_collocations(docs, 4)) == by_hand(rows, 4) != []
+
+
 def test_top_phrases_and_odd_rows(spark, table, odd_texts):
     rows = [*enumerate(odd_texts), (None, "la la la"), (1, "la la la")]
     docs = table(rows).withColumnRenamed("source", "lang")
