@@ -3,7 +3,10 @@
 import re
 from collections import Counter, defaultdict
 
-from tillroll.llm.repeated_spans import remove_repeated_spans
+import numpy as np
+import pyarrow as pa
+
+from tillroll.llm.repeated_spans import _equal_runs, _runs, remove_repeated_spans
 from tillroll.llm.similar_sets import similar_documents
 
 
@@ -88,3 +91,14 @@ def test_repeated_spans_inside_one_text_and_null_ids(table):
     assert remove_repeated_spans(table([])).collect() == []
     null = remove_repeated_spans(table([(None, "y" * 120), (1, "y" * 120)])).collect()
     assert {r.doc_id: r.n_removed for r in null} == {None: 119, 1: 120}
+
+
+def test_texts_without_repeats_need_no_suffix_sort():
+    # Made-up texts of random letters: no two runs share a gram.
+    texts = np.random.default_rng(2).integers(97, 123, (4, 1_000_000), np.uint8)
+    batches = [pa.RecordBatch.from_pydict({"doc": pa.array([i]), "text": pa.array([t.tobytes().decode()])})
+               for i, t in enumerate(texts)]
+    dealt = pa.Table.from_batches(_runs(100, 64)(iter(batches)))
+    for bucket in range(64):
+        runs = dealt.filter(pa.compute.equal(dealt["bucket"], bucket))
+        assert runs.num_rows and _equal_runs(runs).num_rows == 0

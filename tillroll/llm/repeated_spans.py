@@ -71,7 +71,9 @@ def text_runs(data: np.ndarray, offsets: np.ndarray, length: int
         row = np.searchsorted(offsets, start + low, "right") - 1
         use = start + low + length <= offsets[row + 1]
         start, end, row = start[use], end[use], row[use]
-        yield (least[start], tb.range_hashes(prefix, start, end + length - 1), row,
+        # The whole hash of the least gram: the bits that made it least are alike in most.
+        gram = grams[(least[start] & PLACE).astype(np.int64)]
+        yield (gram, tb.range_hashes(prefix, start, end + length - 1), row,
                start + low - offsets[row], end - start)
 
 
@@ -81,7 +83,8 @@ def _runs(length: int, buckets: int):
             docs = batch.column("doc").to_numpy(zero_copy_only=False)
             for gram, hashes, row, at, size in text_runs(*tb.text_buffer(batch.column("text")), length):
                 records = np.empty(len(gram), RUN)
-                records["gram"], records["run"] = gram >> U64(32), hashes
+                # The high half picks the bucket; there the low half tells grams apart.
+                records["gram"], records["run"] = gram & U64(0xFFFFFFFF), hashes
                 records["doc"], records["at"], records["size"] = docs[row], at, size
                 yield tb.packed(records, gram >> U64(32), buckets)
     return run
