@@ -76,6 +76,18 @@ def test_every_target_trains_the_target_model(spark):
     assert scores.where("difference = 0").count() == 20_300
 
 
+def test_cross_entropy_joins_no_texts(spark):
+    def nodes(plan):
+        yield plan
+        for i in range(plan.children().size()):
+            yield from nodes(plan.children().apply(i))
+
+    docs = spark.range(20).selectExpr("id as doc_id", "concat('text ', id) as text")
+    plan = score_cross_entropy(docs, docs.select("doc_id"))._jdf.queryExecution().optimizedPlan()
+    joined = [node.output().toString() for node in nodes(plan) if node.nodeName() == "Join"]
+    assert joined and not any("text#" in columns for columns in joined)
+
+
 def test_tiles_are_greedy_and_do_not_overlap():
     # Item words 0-9 occur as 5-9 and then 0-4; words 3-8 also occur later, overlapping both.
     seeds = [(0, 5), (5, 0), (20, 3), (21, 4)]

@@ -56,8 +56,8 @@ def _slices(column: pa.Array):
 
 
 def _count_block(buckets: int):
-    def run(table: pa.Table) -> pa.Table:
-        trusted = table["trusted"].to_numpy().astype(np.int64)
+    def run(table: pa.Table, targets: pa.Table) -> pa.Table:
+        trusted = pa.compute.is_in(table["doc_id"], targets["id"].combine_chunks()).to_numpy().astype(np.int64)
         grams, counts = [], []
         for row, data, offsets in _slices(table["text"].combine_chunks()):
             mark = np.repeat(trusted[row:row + len(offsets) - 1], np.diff(offsets)).astype(U64)
@@ -140,17 +140,20 @@ def score_cross_entropy(documents: DataFrame, target: DataFrame,
     """
     spark = documents.sparkSession
     blocks_of_texts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ids = target.select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    ids = target.select("doc_id").distinct()
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    blocks = texts.join(ids, "doc_id", "left").select(
-        "doc_id", "text", F.coalesce("trusted", F.lit(False)).alias("trusted"),
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks_of_texts)).cast("int").alias("block"))
-    size = F.octet_length("text").cast("long")
-    total, wanted = blocks.agg(F.sum(size), F.sum(F.when(F.col("trusted"), size))).first()
-    asked = blocks.groupBy("block").applyInArrow(
+    blocks = texts.withColumn(
+        "block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks_of_texts)).cast("int"))
+    # Only ids and sizes are joined, so that texts are dealt once, to their blocks.
+    size = F.octet_length("text").cast("long").alias("size")
+    targets = blocks.select("doc_id", F.col("block").alias("at"), size).join(ids, "doc_id").select(
+        F.col("doc_id").alias("id"), "at", "size")
+    total, wanted = blocks.agg(F.sum(size)).first()[0], targets.agg(F.sum("size")).first()[0]
+    dealt = blocks.groupBy("block")
+    asked = dealt.cogroup(targets.groupBy("at")).applyInArrow(
         _count_block(tb.hash_buckets(spark)), "bucket int, records binary, block int")
     losses = asked.groupBy("bucket").applyInArrow(_losses((wanted or 0) / (total or 1)), "block int, losses binary")
     kind = texts.schema["doc_id"].dataType.simpleString()
-    scored = blocks.groupBy("block").cogroup(losses.groupBy("block")).applyInArrow(
+    scored = dealt.cogroup(losses.groupBy("block")).applyInArrow(
         _score_block, f"doc_id {kind}, n_tokens long, target_loss double, background_loss double")
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
