@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 
+from tillroll.llm import components
 from tillroll.llm.repeated_spans import _equal_runs, _runs, remove_repeated_spans
 from tillroll.llm.similar_sets import similar_documents
+from tillroll.session import cut_lineage
 
 
 def shingles(text, size):
@@ -102,3 +104,26 @@ def test_texts_without_repeats_need_no_suffix_sort():
     for bucket in range(64):
         runs = dealt.filter(pa.compute.equal(dealt["bucket"], bucket))
         assert runs.num_rows and _equal_runs(runs).num_rows == 0
+
+
+def test_steps_of_a_small_graph_are_one_file_each(spark, monkeypatch):
+    files = []
+
+    def written(df, name):
+        out = cut_lineage(df, name)
+        files.append(len(out.inputFiles()))
+        return out
+
+    monkeypatch.setattr(components, "cut_lineage", written)
+    settings = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(60, 50), (50, 50)], "a long, b long")
+        found = {(r.node, r.component) for r in components.connected_components(chain).collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert found == {(i, 0) for i in range(41)} | {(50, 50), (60, 50)}
+    assert len(files) > 2 and set(files[1:]) == {1}

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll.session import cut_lineage
 
+# Edges per file of a step: 16 MB.
+FILE_EDGES = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns a and b).
@@ -14,13 +17,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The component is its least node.  Alternates large-star and small-star
     steps (Kiveris et al., 2014), which hang every node on its least neighbour
     until the graph is a set of stars.  Each step is written to the shared
-    folder.  Self-loops and repeated edges change nothing; an empty table gives
-    an empty result.
+    folder, in as many files as its edges fill: every file has a cost, on local
+    disks even a process that Hadoop starts for it.  Self-loops and repeated edges
+    change nothing; an empty table gives an empty result.
     """
     edges = cut_lineage(_downward(edges.select("a", "b")), "edges")
     seen = _fingerprint(edges)
     while True:
-        edges = cut_lineage(_small_star(_large_star(edges)), "edges")
+        files = -(-seen[0] // FILE_EDGES) or 1
+        edges = cut_lineage(_small_star(_large_star(edges)).coalesce(files), "edges")
         now = _fingerprint(edges)
         if now == seen:
             break
