@@ -161,9 +161,8 @@ def customer_cohorts(customers: DataFrame, orders: DataFrame) -> DataFrame:
     else, so a customer's volume never matters, only their active months.
     """
     kept = customers.select(F.col("id").alias("customer_id"))
-    months = (orders.join(kept, "customer_id", "left_semi")
-                    .select("customer_id", F.trunc("order_date", "month").alias("active_month"))
-                    .distinct())
+    months = (orders.select("customer_id", F.trunc("order_date", "month").alias("active_month"))
+                    .distinct().join(kept, "customer_id", "left_semi"))
     cohorts = months.groupBy("customer_id").agg(F.min("active_month").alias("cohort_month"))
     activity = months.join(cohorts, "customer_id").select(
         "cohort_month",
