@@ -44,3 +44,13 @@ def _caught(monkeypatch, module, name):
 
 def test_cohorts_reduce_orders_before_the_join(orders, customers):
     assert "Aggregate" in _left_of_semi_join(reports.customer_cohorts(customers, orders))
+
+
+def test_cube_deals_sales_out_after_the_join(spark, customers, monkeypatch):
+    fact = spark.createDataFrame([(2025, 1, "c", 1, 7, Decimal(3), 2)], "sales_year int, sales_month int, "
+                                 "category string, sales_id long, customer_id long, sale_amount decimal(25,6), quantity long")
+    seen = _caught(monkeypatch, sales_cube, "cut_lineage")
+    with pytest.raises(Stop):
+        sales_cube.sales_cube(fact, customers)
+    plan = seen[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("RepartitionByExpression [sales_id") < plan.index("Join LeftOuter")

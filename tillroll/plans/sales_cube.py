@@ -42,8 +42,9 @@ def sales_cube(fact: DataFrame, customers: DataFrame) -> DataFrame:
     from a subtotal.
     """
     rows = fact.join(customers.select("customer_id", "state"), "customer_id", "left")
-    # One scan: the measures of each order and customer per cell.
-    cells = cut_lineage(rows.groupBy(*CELL, "sales_id", "customer_id").agg(
+    # One scan: the measures of each order and customer per cell.  Rows are dealt out by
+    # order, as the join would leave all those of a busy customer in one task.
+    cells = cut_lineage(rows.repartition("sales_id").groupBy(*CELL, "sales_id", "customer_id").agg(
         F.sum("sale_amount").alias("revenue"), F.sum("quantity").alias("units")), "cube-cells")
     sums = (cells.groupBy(*CELL).agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
             .select(F.explode(F.array(*_level_keys({c: F.col(c) for c in CELL}))).alias("key"), "revenue", "units")
