@@ -54,3 +54,8 @@ def test_cube_deals_sales_out_after_the_join(spark, customers, monkeypatch):
         sales_cube.sales_cube(fact, customers)
     plan = seen[0]._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("RepartitionByExpression [sales_id") < plan.index("Join LeftOuter")
+def test_forecast_counts_orders_before_the_join(orders, customers, monkeypatch):
+    seen = _caught(monkeypatch, customer_forecast, "cut_lineage")
+    with pytest.raises(Stop):
+        customer_forecast.customer_order_forecast(orders, customers, date(2025, 5, 1))
+    assert "Aggregate" in _left_of_semi_join(seen[0])

@@ -55,8 +55,9 @@ def customer_order_forecast(orders: DataFrame, customers: DataFrame, last_day: d
     come from the latest period as seen from the ones before, so later orders have no
     influence.  Without any earlier orders the latest count is repeated.
     """
-    known = orders.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
-    counts = cut_lineage(orders_by_period(known, last_day, days), "order-periods")
+    # Counted before the join, so that no task holds all orders of a busy customer.
+    known = orders_by_period(orders, last_day, days).join(customers, "customer_id", "left_semi")
+    counts = cut_lineage(known, "order-periods")
     rates = fit_rates(counts)
     history = [F.col(f"p{i}") for i in range(PERIODS)]
     expected = F.col("p0").cast("double")
