@@ -59,3 +59,10 @@ def test_forecast_counts_orders_before_the_join(orders, customers, monkeypatch):
     with pytest.raises(Stop):
         customer_forecast.customer_order_forecast(orders, customers, date(2025, 5, 1))
     assert "Aggregate" in _left_of_semi_join(seen[0])
+
+
+def test_reactivations_reduce_orders_before_the_join(orders, customers, monkeypatch):
+    seen = _caught(monkeypatch, reports, "with_group_row_number")
+    with pytest.raises(Stop):
+        reports.customer_reactivations(customers, orders)
+    assert "Aggregate" in _left_of_semi_join(seen[0])

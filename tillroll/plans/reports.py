@@ -339,8 +339,7 @@ def customer_reactivations(customers: DataFrame, orders: DataFrame,
     put them all in one).
     """
     kept = customers.select(F.col("id").alias("customer_id"))
-    days = (orders.join(kept, "customer_id", "left_semi")
-                  .select("customer_id", "order_date").distinct())
+    days = orders.select("customer_id", "order_date").distinct().join(kept, "customer_id", "left_semi")
     numbered = with_group_row_number(days, ["customer_id"], ["order_date"], "n")
     previous = numbered.select("customer_id", (F.col("n") + 1).alias("n"),
                                F.col("order_date").alias("previous_order_date"))
