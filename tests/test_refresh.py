@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from compare import canon
-from tillroll.plans.refresh import MART_TAGS, refresh_from
+from tillroll.plans.refresh import MART_TAGS, publish_mart, refresh_from
 
 RUN_TS = datetime(2026, 4, 26)
 
@@ -58,3 +58,16 @@ def test_tag_leaves_unselected_marts_untouched(spark, sf0001, built):
     assert [r.table_name for r in counts] == ["gold_summary_daily_sales"]
     for name, files in untouched.items():
         assert _files(root, name) == files
+
+
+def test_sorted_marts_are_read_in_small_parts(spark, tmp_path, monkeypatch):
+    setting, seen = "spark.sql.files.maxPartitionBytes", []
+    usual = spark.conf.get(setting)
+
+    def publish(df, *args, **kwargs):
+        seen.append(int(spark.conf.get(setting)))
+        return df
+
+    monkeypatch.setattr("tillroll.plans.refresh.publish_table", publish)
+    publish_mart("gold_fact_sales", spark.range(3), str(tmp_path))
+    assert seen == [32 * 1024 * 1024] and spark.conf.get(setting) == usual

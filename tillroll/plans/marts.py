@@ -80,8 +80,8 @@ def gold_dim_customers(customers: DataFrame, orders: DataFrame, run_ts: datetime
     return keyed.select(*DIM_CUSTOMER_COLUMNS)
 
 
-def fact_rows(orders: DataFrame, products: DataFrame, run_ts: datetime) -> DataFrame:
-    """The sales fact without its sequential key.
+def _sold_rows(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Staged orders with product attributes, before anything is derived from them.
 
     A left join to staged products: a repeated product id multiplies rows.
     The join strategy is left to the planner: the product side is broadcast
@@ -90,15 +90,23 @@ def fact_rows(orders: DataFrame, products: DataFrame, run_ts: datetime) -> DataF
     """
     p = products.select("product_id", "product_name", "category", "price", "gross_margin")
     joined = orders.join(p, "product_id", "left")
-    fact = joined.select(
+    return joined.select(
         F.col("order_id").alias("sales_id"), "customer_id", "order_date",
         F.col("final_amount").alias("sale_amount"), "quantity", "product_name", "category",
-        "price", "gross_margin",
-        F.year("order_date").alias("sales_year"), F.month("order_date").alias("sales_month"),
+        "price", "gross_margin")
+
+
+def _with_calendar(sold: DataFrame, run_ts: datetime) -> DataFrame:
+    return sold.select(
+        "*", F.year("order_date").alias("sales_year"), F.month("order_date").alias("sales_month"),
         F.quarter("order_date").alias("sales_quarter"),
         day_of_week("order_date").alias("sales_dayofweek"),
         run_timestamp(run_ts).alias("last_updated"))
-    return fact
+
+
+def fact_rows(orders: DataFrame, products: DataFrame, run_ts: datetime) -> DataFrame:
+    """The sales fact without its sequential key."""
+    return _with_calendar(_sold_rows(orders, products), run_ts)
 
 
 def gold_fact_sales(orders: DataFrame, products: DataFrame, run_ts: datetime) -> DataFrame:
@@ -106,10 +114,9 @@ def gold_fact_sales(orders: DataFrame, products: DataFrame, run_ts: datetime) ->
 
     ``sales_key`` numbers rows 1..N over all columns ascending, NULL first.
     """
-    keyed = with_row_number(
-        fact_rows(orders, products, run_ts), ["sales_id", "customer_id", "order_date", "sale_amount", "quantity",
-               "product_name", "category", "price", "gross_margin"], "sales_key")
-    return keyed.select(*FACT_SALES_COLUMNS)
+    sold = _sold_rows(orders, products)
+    # The calendar parts follow from the date, so they are not sorted and stored with it.
+    return _with_calendar(with_row_number(sold, sold.columns, "sales_key"), run_ts).select(*FACT_SALES_COLUMNS)
 
 
 def daily_measures(orders: DataFrame) -> DataFrame:

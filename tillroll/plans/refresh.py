@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import marts, staging
-from tillroll.session import cut_lineage, release_scratch, scratch_mark, warehouse_dir
+from tillroll.session import cut_lineage, release_scratch, scratch_mark, sorted_read, warehouse_dir
 from tillroll.sources.tables import RawTables, publish_table, publish_view, read_raw
 
 # Tags a mart carries; a refresh may select one tag.
@@ -96,7 +96,8 @@ def publish_mart(name: str, df: DataFrame, root: str) -> DataFrame:
     """
     partition_by, sort_by = MART_LAYOUT[name]
     ready = df if name in KEYED_MARTS else cut_lineage(df, name)
-    return publish_table(ready, f"{root}/{name}", partition_by, sort_by, name=name)
+    with sorted_read(df.sparkSession):
+        return publish_table(ready, f"{root}/{name}", partition_by, sort_by, name=name)
 
 
 def refresh(spark: SparkSession, raw: RawTables, root: str, run_ts: datetime | None = None,
