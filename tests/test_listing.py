@@ -7,6 +7,7 @@ from tillroll.session import RECOMMENDED_CONF
 from tillroll.sources.csv_records import read_records
 from tillroll.sources.files import list_files
 from tillroll.sources.landing import land_drop
+from tillroll.sources.readback import append_json_orders
 
 
 def test_files_are_listed_by_few_tasks(spark, tmp_path):
@@ -70,3 +71,22 @@ def test_records_across_read_buffers(spark, tmp_path):
     records, _ = read_records(spark, [str(tmp_path)])
     got = [r.fields for r in records.orderBy("at").collect()]
     assert got == [[field or None for field in row] for row in rows]
+
+
+def test_loading_many_json_files_takes_few_tasks(spark, tmp_path):
+    paths = [tmp_path / f"orders {i}.json" for i in range(80)]
+    for i, path in enumerate(paths):
+        path.write_text(f'[{{"order_id": {i}, "quantity": 1}}]')
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "10000")
+    spark.sparkContext.setJobGroup("json", "load many files")
+    try:
+        loaded = append_json_orders(spark, list(map(str, paths)), str(tmp_path / "table"), datetime(2026, 4, 26))
+    finally:
+        spark.conf.set(setting, usual)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(r.order_id for r in loaded.collect()) == list(range(80))
+    tracker = spark.sparkContext.statusTracker()
+    infos = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("json") for s in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in infos if info) <= 64
