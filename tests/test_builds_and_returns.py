@@ -29,6 +29,27 @@ def test_changes_count_repeated_rows(spark, scratch_dir):
     assert written == {(1, None, 1, 0), (2, "a", 0, 1), (3, "b", 1, 0), (3, "B", 1, 0), (3, "c", 0, 1)}
 
 
+def test_kept_rows_are_counted_but_not_stored(spark, scratch_dir, monkeypatch):
+    stored, cut = [], build_diff.cut_lineage
+
+    def watched(df, name):
+        table = cut(df, name)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(build_diff, "cut_lineage", watched)
+    rows = [(None, None), (None, None), (1, None), (2, "a"), (2, "a"), (3, "b")]
+    same, other, none = (spark.createDataFrame(r, "k int, v string") for r in (rows, rows[1:] + [(4, "")], []))
+    old = {"same": same, "other": same, "filled": none, "emptied": same, "none": none}
+    new = {"same": same, "other": other, "filled": same, "emptied": none, "none": none}
+    found = build_diff.compare_builds(old, new, scratch_dir).collect()
+    assert [tuple(r) for r in found] == [
+        ("same", 6, 0, 0), ("other", 5, 1, 1), ("filled", 0, 0, 6), ("emptied", 0, 6, 0), ("none", 0, 0, 0)]
+    assert stored == [0, 2, 4, 4, 0]
+    assert {tuple(r) for r in spark.read.parquet(scratch_dir + "/other").collect()} == {
+        (None, None, 1, 0), (4, "", 0, 1)}
+
+
 def test_mart_changes_equal_brute_force(spark, sf0001, scratch_dir):
     raw, now = read_raw(spark, sf0001), datetime(2026, 4, 26)
     old = build_diff.unkeyed_marts(jobs.stage(jobs.loaded_before(raw, datetime(2026, 4, 1))), now)

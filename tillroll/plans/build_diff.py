@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.plans import marts
@@ -45,15 +45,18 @@ def compare_builds(old: dict[str, DataFrame], new: dict[str, DataFrame], root: s
     """
     spark = next(iter(old.values())).sparkSession
     kept = F.least("__old", "__new")
-    totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("kept", "removed", "added")]
+    kinds = ("kept", "removed", "added")
     rows = []
     for name, before in old.items():
         mark = scratch_mark()
-        # Written once, as both the counts and the table of changes need it.
-        changes = cut_lineage(row_changes(before, new[name]).select(
+        totals = Observation()
+        counted = row_changes(before, new[name]).select(
             *before.columns, kept.alias("kept"), (F.col("__old") - kept).alias("removed"),
-            (F.col("__new") - kept).alias("added")), "build-diff")
-        publish_table(changes.where("removed > 0 OR added > 0").drop("kept"), f"{root}/{name}")
-        rows.append((name, *changes.agg(*totals).first()))
+            (F.col("__new") - kept).alias("added")).observe(
+                totals, *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in kinds])
+        # Counted on their way to the table of changes, so rows that both sides hold are never written.
+        changes = cut_lineage(counted.where("removed > 0 OR added > 0").drop("kept"), "build-diff")
+        publish_table(changes, f"{root}/{name}")
+        rows.append((name, *[totals.get[c] for c in kinds]))
         release_scratch(spark, mark)
     return spark.createDataFrame(rows, "table_name string, kept bigint, removed bigint, added bigint")
