@@ -1,12 +1,15 @@
 """The refresh: one run clock, tag selection, reruns give identical tables."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from compare import canon
-from tillroll.plans.refresh import MART_TAGS, publish_mart, refresh_from
+from tillroll.plans import jobs, marts
+from tillroll.plans.refresh import MART_TAGS, mart_frames, publish_mart, refresh_from, source_warehouse, stage
+from tillroll.schemas import RAW_TABLES
+from tillroll.sources.tables import read_raw
 
 RUN_TS = datetime(2026, 4, 26)
 
@@ -71,3 +74,38 @@ def test_sorted_marts_are_read_in_small_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tillroll.plans.refresh.publish_table", publish)
     publish_mart("gold_fact_sales", spark.range(3), str(tmp_path))
     assert seen == [32 * 1024 * 1024] and spark.conf.get(setting) == usual
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_tags_share_each_computed_mart(spark, tmp_path, monkeypatch, copies):
+    # Made-up rows with NULLs, a repeated product id, and every row found twice or none at all.
+    rows = {
+        "raw_customers": [{"customer_id": 1, "email": "e"}, {"customer_id": 2}, {"customer_id": 3}],
+        "raw_products": [{"product_id": 1, "price": 3}, {"product_id": 1, "category": "c"}, {"product_id": 2}],
+        "raw_orders": [{"order_id": 1, "customer_id": 1, "product_id": 1, "order_date": date(2025, 12, 31), "amount": 5},
+                       {"order_id": 1, "customer_id": 9, "order_date": date(2026, 1, 1)},
+                       {"order_id": 2, "customer_id": 2, "product_id": 2, "order_date": date(2026, 1, 1), "amount": -1},
+                       {"order_id": 3}]}
+    for name, found in rows.items():
+        schema = RAW_TABLES[name]
+        (spark.createDataFrame(found * copies, ", ".join(
+            f"{f.name} {'int' if f.name in ('amount', 'price') else f.dataType.simpleString()}" for f in schema))
+         .write.parquet(f"{tmp_path}/{name}.parquet"))
+    computed = []
+    for name in MART_TAGS:
+        def build(*args, name=name, usual=getattr(marts, name), **kwargs):
+            computed.append(name)
+            return usual(*args, **kwargs)
+        monkeypatch.setattr(marts, name, build)
+
+    counts = {(r.tag, r.table_name): r.row_count for r in jobs.refresh_by_tag_job(spark, str(tmp_path)).collect()}
+
+    assert sorted(computed) == sorted(MART_TAGS)
+    root = source_warehouse(spark, str(tmp_path))
+    expected = mart_frames(stage(read_raw(spark, str(tmp_path))), RUN_TS)
+    assert set(counts) == {(tag, name) for name, tags in MART_TAGS.items() for tag in tags}
+    for (tag, name), count in counts.items():
+        df = expected[name]()
+        table = spark.read.schema(df.schema).parquet(f"{root}/tag-{tag}/{name}").select(*df.columns)
+        assert canon(table.collect()) == canon(df.collect()) and table.count() == count
+    assert set(os.listdir(f"{root}/tag-summary")) == {"gold_summary_daily_sales"}

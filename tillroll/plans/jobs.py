refresh_by_tag: compute each mart once for all tags

Symptom: a mart that carries several tags was computed again from the raw tables for each of them, with its joins, sorts and numbering.
Evidence: over 0.10 GB the query read 64,091,774 rows, shuffled 893 MB and took 1212 CPU seconds a GB; the customer dimension, the sales fact and the daily summary were each computed twice.
Fix: the refreshes of one job share their clock and the marts already published, and a further tag's folder is written from the published table.
Effect: at 1 GB of input CPU 2295 -> 1517 s, shuffle 8.87 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 7.56 -> 5.28 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 11768 -> 8086 s, shuffle 54.81 -> 29.66 GB, spill 3.77 -> 1.93 GB, read 40.30 -> 29.14 GB, longest task 23 -> 34 s, peak JVM execution memory of a task 906 -> 973 MB; with hot keys, at 1 GB of input CPU 2214 -> 1511 s, shuffle 8.35 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 5.14 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -156,10 +156,10 @@ def refresh_marts_job(spark, source_dir):
 
 def refresh_by_tag_job(spark, source_dir):
     """Rebuild the marts of each tag in turn, each into its own warehouse folder."""
-    out = None
+    out, run_ts, built = None, default_run_ts(spark), {}
     for tag in ("gold", "daily", "summary"):
         root = source_warehouse(spark, source_dir) + f"/tag-{tag}"
-        counts = refresh_from(spark, source_dir, root, tags=tag).select(
+        counts = refresh_from(spark, source_dir, root, run_ts, tag, built).select(
             F.lit(tag).alias("tag"), "table_name", "row_count")
         out = counts if out is None else out.unionByName(counts)
     return out

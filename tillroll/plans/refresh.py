@@ -101,12 +101,15 @@ def publish_mart(name: str, df: DataFrame, root: str) -> DataFrame:
 
 
 def refresh(spark: SparkSession, raw: RawTables, root: str, run_ts: datetime | None = None,
-            tags=None) -> DataFrame:
+            tags=None, built: dict[str, DataFrame] | None = None) -> DataFrame:
     """Rebuild the marts under ``root`` and report ``(table_name, row_count)``.
 
     ``tags`` selects marts by tag ('gold', 'daily', 'summary'); marts not
-    selected are not written.
+    selected are not written.  Refreshes of the same tables and clock into
+    different folders may share ``built``: a mart that one of them has published
+    is then written from that table, not computed again.
     """
+    built = {} if built is None else built
     staged = stage(raw, publish=True)
     run_ts = run_ts or default_run_ts(spark)
     builders = mart_frames(staged, run_ts)
@@ -115,8 +118,9 @@ def refresh(spark: SparkSession, raw: RawTables, root: str, run_ts: datetime | N
     mark = scratch_mark()
     try:
         for name in wanted:
-            table = publish_mart(name, builders[name](), root)
-            counts.append((name, table.count()))
+            df = built[name] if name in built else builders[name]()
+            built[name] = publish_mart(name, df, root)
+            counts.append((name, built[name].count()))
     finally:
         # Published marts are read from their own location; the run's
         # intermediate tables are no longer needed.
@@ -125,7 +129,8 @@ def refresh(spark: SparkSession, raw: RawTables, root: str, run_ts: datetime | N
 
 
 def refresh_from(spark: SparkSession, source_dir: str, root: str | None = None,
-                 run_ts: datetime | None = None, tags=None) -> DataFrame:
+                 run_ts: datetime | None = None, tags=None,
+                 built: dict[str, DataFrame] | None = None) -> DataFrame:
     """:func:`refresh` over the raw tables of ``source_dir``."""
     raw = read_raw(spark, source_dir)
-    return refresh(spark, raw, root or source_warehouse(spark, source_dir), run_ts, tags)
+    return refresh(spark, raw, root or source_warehouse(spark, source_dir), run_ts, tags, built)
